@@ -63,15 +63,24 @@ def product_labels(sales: DataFrame) -> DataFrame:
 
 # --- chart series -----------------------------------------------------------
 
-_RANK_PRODUCT_REVENUE = [F.desc_nulls_last("revenue"), F.asc_nulls_last("stock_code"), F.asc_nulls_last("description")]
-_RANK_PRODUCT_QUANTITY = [
-    F.desc_nulls_last("quantity_sold"),
-    F.asc_nulls_last("stock_code"),
-    F.asc_nulls_last("description"),
-]
-_RANK_COUNTRY = [F.desc_nulls_last("revenue"), F.asc_nulls_last("country")]
-_RANK_CUSTOMER_REVENUE = [F.desc_nulls_last("revenue"), F.asc_nulls_last("customer_id")]
-_RANK_CUSTOMER_MONETARY = [F.desc_nulls_last("monetary"), F.asc_nulls_last("customer_id")]
+def _rank_product_revenue() -> list[Column]:
+    return [F.desc_nulls_last("revenue"), F.asc_nulls_last("stock_code"), F.asc_nulls_last("description")]
+
+
+def _rank_product_quantity() -> list[Column]:
+    return [F.desc_nulls_last("quantity_sold"), F.asc_nulls_last("stock_code"), F.asc_nulls_last("description")]
+
+
+def _rank_country() -> list[Column]:
+    return [F.desc_nulls_last("revenue"), F.asc_nulls_last("country")]
+
+
+def _rank_customer_revenue() -> list[Column]:
+    return [F.desc_nulls_last("revenue"), F.asc_nulls_last("customer_id")]
+
+
+def _rank_customer_monetary() -> list[Column]:
+    return [F.desc_nulls_last("monetary"), F.asc_nulls_last("customer_id")]
 
 
 def _series(
@@ -125,18 +134,18 @@ def series_from_reports(
         _series(
             "product_revenue",
             product_revenue,
-            order(_RANK_PRODUCT_REVENUE),
+            order(_rank_product_revenue()),
             product_label("description"),
             "revenue",
         ),
         _series(
             "product_quantity",
             product_quantity,
-            order(_RANK_PRODUCT_QUANTITY),
+            order(_rank_product_quantity()),
             product_label("description"),
             "quantity_sold",
         ),
-        _series("export_markets", markets, order(_RANK_COUNTRY), F.col("country"), "revenue"),
+        _series("export_markets", markets, order(_rank_country()), F.col("country"), "revenue"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -159,18 +168,18 @@ def chart_series(sales: DataFrame, n: int = DEFAULT_TOP, home: str = HOME_COUNTR
 # --- display tables ---------------------------------------------------------
 
 
-def _first_rows(report: DataFrame, order: Sequence[Column] | None) -> DataFrame:
-    ranked = with_file_position(report) if order is None else with_position(report, order)
+def _first_rows(report: DataFrame, file_order: bool, rank) -> DataFrame:
+    ranked = with_file_position(report) if file_order else with_position(report, rank())
     return ranked.filter(F.col("position") <= TABLE_ROWS)
 
 
-def display_top_customers(report: DataFrame, order: Sequence[Column] | None = _RANK_CUSTOMER_REVENUE) -> DataFrame:
+def display_top_customers(report: DataFrame, file_order: bool = False) -> DataFrame:
     """First 10 rows of the top-customers report as display text.
 
-    Pass ``order=None`` for a report read back from a saved file, whose rows
-    are already in rank order.
+    With ``file_order`` the report is a saved file read back, whose rows are
+    already in rank order.
     """
-    return _first_rows(report, order).select(
+    return _first_rows(report, file_order, _rank_customer_revenue).select(
         "position",
         plain_id("customer_id").alias("customer_id"),
         whole_pounds("revenue").alias("revenue"),
@@ -179,9 +188,9 @@ def display_top_customers(report: DataFrame, order: Sequence[Column] | None = _R
     )
 
 
-def display_customer_rfm(report: DataFrame, order: Sequence[Column] | None = _RANK_CUSTOMER_MONETARY) -> DataFrame:
+def display_customer_rfm(report: DataFrame, file_order: bool = False) -> DataFrame:
     """First 10 rows of the RFM report as display text; a null recency shows as ``''``."""
-    return _first_rows(report, order).select(
+    return _first_rows(report, file_order, _rank_customer_monetary).select(
         "position",
         plain_id("customer_id").alias("customer_id"),
         F.coalesce(grouped_count("recency_days"), F.lit("")).alias("recency_days"),
@@ -190,9 +199,9 @@ def display_customer_rfm(report: DataFrame, order: Sequence[Column] | None = _RA
     )
 
 
-def display_country_table(report: DataFrame, order: Sequence[Column] | None = _RANK_COUNTRY) -> DataFrame:
+def display_country_table(report: DataFrame, file_order: bool = False) -> DataFrame:
     """First 10 rows of the country report as display text; a null country shows as ``''``."""
-    return _first_rows(report, order).select(
+    return _first_rows(report, file_order, _rank_country).select(
         "position",
         F.coalesce(F.col("country"), F.lit("")).alias("country"),
         whole_pounds("revenue").alias("revenue"),

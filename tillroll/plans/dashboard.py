@@ -64,9 +64,9 @@ def build_dashboard(spark: SparkSession, reports_dir: str, home: str = HOME_COUN
     return {
         "headline_kpis": headline_kpis(table("kpi_table")),
         "chart_series": series,
-        "display_top_customers": display_top_customers(table("top_customers"), order=None),
-        "display_customer_rfm": display_customer_rfm(table("customer_rfm"), order=None),
-        "display_country_table": display_country_table(table("revenue_by_country"), order=None),
+        "display_top_customers": display_top_customers(table("top_customers"), file_order=True),
+        "display_customer_rfm": display_customer_rfm(table("customer_rfm"), file_order=True),
+        "display_country_table": display_country_table(table("revenue_by_country"), file_order=True),
     }
 
 
