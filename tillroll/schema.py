@@ -59,11 +59,16 @@ MONEY_DECIMAL = "decimal(38,2)"
 HOME_COUNTRY = "United Kingdom"
 
 # CSV options shared by batch reads, stream reads and writes. A doubled quote
-# inside a quoted field stands for one quote; text keeps its spaces.
+# inside a quoted field stands for one quote; text keeps its spaces. An
+# unquoted empty field is null while a quoted empty field ("") is the empty
+# string, which is how the writer stores the two: Spark's default null marker
+# is the empty text itself, which would turn both into null, so the reader's
+# null marker is set to NUL, a character that text files do not carry.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "nullValue": "\u0000",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
