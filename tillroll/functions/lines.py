@@ -11,12 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.schema import (
-    CANCELLATION_PREFIX,
-    DATE_PATTERN,
-    DATE_TEXT_REGEX,
-    PRICE_DECIMAL,
-)
+from tillroll.schema import CANCELLATION_PREFIX, DATE_TEXT_REGEX, PRICE_DECIMAL
 
 
 def _col(c: Column | str) -> Column:
@@ -35,16 +30,15 @@ def trimmed(c: Column | str) -> Column:
 def invoice_timestamp(date_text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text as a UTC instant; anything else is null.
 
-    The regular expression rejects other layouts (padding, separators, extra
-    text) before parsing, and ``try_to_timestamp`` turns impossible calendar
-    values into null instead of failing under ANSI mode. The explicit ``Z``
-    suffix pins the text to UTC whatever the session time zone is.
+    The regular expression admits only that exact layout (four-digit year,
+    two-digit fields, one space, nothing around it). The admitted text is then
+    converted by Spark's built-in string-to-timestamp cast, which is cheaper
+    than a pattern-based parse; ``try_cast`` turns impossible calendar values
+    (30 February, hour 24) into null instead of failing under ANSI mode. The
+    ``Z`` suffix pins the text to UTC whatever the session time zone is.
     """
     text = _col(date_text)
-    return F.when(
-        text.rlike(DATE_TEXT_REGEX),
-        F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(DATE_PATTERN + "X")),
-    )
+    return F.when(text.rlike(DATE_TEXT_REGEX), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def is_cancellation(invoice_no: Column | str) -> Column:
@@ -67,9 +61,14 @@ def line_total(quantity: Column | str, unit_price: Column | str) -> Column:
     return F.round(_col(quantity) * price, 2)
 
 
-def utc_sale_date(date_text: Column | str, ts: Column | str) -> Column:
-    """Calendar date (UTC) of a parsed invoice time, read from its validated text."""
-    return F.when(_col(ts).isNotNull(), F.to_date(F.substring(_col(date_text), 1, 10)))
+def utc_sale_date(ts: Column | str) -> Column:
+    """Calendar date (UTC) of an invoice time: whole days since 1970-01-01 UTC.
+
+    Computed from the instant, so it never fails and ignores the session time
+    zone; null when the time is null.
+    """
+    seconds = F.unix_seconds(_col(ts))
+    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
 
 
 def calendar_columns(date_text: Column | str, ts: Column | str) -> dict[str, Column]:
@@ -85,14 +84,14 @@ def calendar_columns(date_text: Column | str, ts: Column | str) -> dict[str, Col
         "year": F.when(ok, F.substring(text, 1, 4).cast("int")),
         "month": F.when(ok, F.substring(text, 6, 2).cast("int")),
         "year_month": F.when(ok, F.substring(text, 1, 7)),
-        "day_of_week": F.date_format(utc_sale_date(text, ts), "EEEE"),
+        "day_of_week": F.date_format(utc_sale_date(ts), "EEEE"),
         "hour": F.when(ok, F.substring(text, 12, 2).cast("int")),
     }
 
 
-def iso_weekday(date_text: Column | str, ts: Column | str) -> Column:
+def iso_weekday(ts: Column | str) -> Column:
     """Weekday number of a UTC invoice time, Monday 1 to Sunday 7; null if no time."""
-    return (F.weekday(utc_sale_date(date_text, ts)) + 1).cast("int")
+    return (F.weekday(utc_sale_date(ts)) + 1).cast("int")
 
 
 def iso_weekday_of_name(day_name: Column | str) -> Column:

@@ -62,7 +62,7 @@ def calendar_buckets(raw: DataFrame) -> DataFrame:
 def iso_weekdays(raw: DataFrame) -> DataFrame:
     """Invoice time with its weekday number, Monday 1 to Sunday 7."""
     parsed = raw.select("invoice_date", invoice_timestamp("invoice_date").alias("invoice_ts"))
-    return parsed.select("invoice_ts", iso_weekday("invoice_date", "invoice_ts").alias("iso_weekday"))
+    return parsed.select("invoice_ts", iso_weekday("invoice_ts").alias("iso_weekday"))
 
 
 def enrich_lines(raw: DataFrame) -> DataFrame:

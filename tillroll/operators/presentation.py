@@ -246,5 +246,6 @@ def headline_kpis(kpi_rows: DataFrame) -> DataFrame:
     return (
         kpi_rows.filter(F.col("metric").isin(*HEADLINE_METRICS))
         .select(F.array_position(order, F.col("metric")).cast("int").alias("position"), "metric", text.alias("text"))
-        .orderBy("position")
+        .repartition(1)
+        .sortWithinPartitions("position")
     )

@@ -40,6 +40,17 @@ def _units(name: str = "quantity") -> Column:
     return F.sum("quantity").cast("long").alias(name)
 
 
+def sort_small(df: DataFrame, *order: Column) -> DataFrame:
+    """Sort a small, bounded result (a few dozen calendar groups) in one partition.
+
+    A global ``orderBy`` range-partitions its input and pays a sampling pass for
+    the range bounds; a result this small is cheaper gathered into a single
+    partition and sorted there. Only for results whose size does not grow with
+    the data.
+    """
+    return df.repartition(1).sortWithinPartitions(*order)
+
+
 def top_n(df: DataFrame, measure: str, keys: Sequence[str], n: int | None) -> DataFrame:
     """The first ``n`` rows by ``measure`` descending, ties by ``keys`` ascending, nulls last.
 
@@ -54,25 +65,19 @@ def top_n(df: DataFrame, measure: str, keys: Sequence[str], n: int | None) -> Da
 
 def revenue_by_month(sales: DataFrame) -> DataFrame:
     """Revenue, orders and units per ``yyyy-MM``; null (bad date) first, then ascending."""
-    return (
-        sales.groupBy("year_month")
-        .agg(_revenue(), _orders(), _units())
-        .orderBy(F.asc_nulls_first("year_month"))
-    )
+    by_month = sales.groupBy("year_month").agg(_revenue(), _orders(), _units())
+    return sort_small(by_month, F.asc_nulls_first("year_month"))
 
 
 def revenue_by_weekday(sales: DataFrame) -> DataFrame:
     """Revenue per weekday name, Monday first; sales without a time form a first, null row."""
-    return (
-        sales.groupBy("day_of_week")
-        .agg(_revenue())
-        .orderBy(iso_weekday_of_name("day_of_week").asc_nulls_first())
-    )
+    by_day = sales.groupBy("day_of_week").agg(_revenue())
+    return sort_small(by_day, iso_weekday_of_name("day_of_week").asc_nulls_first())
 
 
 def revenue_by_hour(sales: DataFrame) -> DataFrame:
     """Revenue per UTC hour of the day; null (no time) first, then 0 to 23."""
-    return sales.groupBy("hour").agg(_revenue()).orderBy(F.asc_nulls_first("hour"))
+    return sort_small(sales.groupBy("hour").agg(_revenue()), F.asc_nulls_first("hour"))
 
 
 def weekday_hour_revenue(sales: DataFrame) -> DataFrame:
@@ -151,7 +156,7 @@ def customer_rfm_all(sales: DataFrame) -> DataFrame:
     scanning the sales again, and nothing is collected to the driver.
     """
     per_buyer = sales.groupBy("customer_id").agg(
-        F.max(utc_sale_date("invoice_date", "invoice_ts")).alias("last_date"),
+        F.max(utc_sale_date("invoice_ts")).alias("last_date"),
         _orders("frequency"),
         money_sum("line_total").alias("monetary"),
     )
