@@ -88,18 +88,20 @@ def enrich_lines(raw: DataFrame) -> DataFrame:
 
 
 def valid_sale() -> Column:
-    """Predicate of a valid sale over typed lines; null counts as not valid.
+    """Predicate of a valid sale over typed lines.
 
     Not cancelled, quantity > 0, unit price > 0, and an invoice number and a
-    stock code present (the empty code passes).
+    stock code present (the empty code passes). It is null when a field it
+    tests is null, which ``filter``, ``when`` and ``count_if`` all treat as
+    not valid. It stays a plain conjunction so that Catalyst can push its
+    parts (``quantity > 0``, ``unit_price > 0``) into the Parquet scan.
     """
-    return F.coalesce(
+    return (
         (~F.col("is_cancellation"))
         & (F.col("quantity") > 0)
         & (F.col("unit_price") > 0)
         & F.col("invoice_no").isNotNull()
-        & F.col("stock_code").isNotNull(),
-        F.lit(False),
+        & F.col("stock_code").isNotNull()
     )
 
 
@@ -135,7 +137,8 @@ def rejected_lines(typed: DataFrame) -> DataFrame:
     With ``valid_sales`` this partitions the typed lines: every row lands in
     exactly one of the two.
     """
-    return typed.filter(~valid_sale()).select(*TYPED_COLUMNS, rejection_reason().alias("reason"))
+    not_valid = ~F.coalesce(valid_sale(), F.lit(False))
+    return typed.filter(not_valid).select(*TYPED_COLUMNS, rejection_reason().alias("reason"))
 
 
 # ---------------------------------------------------------------------------

@@ -150,18 +150,21 @@ def customer_rfm_all(sales: DataFrame) -> DataFrame:
     """Recency (days), frequency (orders) and monetary value for every known customer.
 
     The recency anchor is the latest sale date over all valid sales, anonymous
-    ones included. One aggregation per buyer serves both: the anonymous group
-    takes part in the anchor, then drops out. The anchor is a scalar subquery
-    over that aggregate, so Spark reuses the aggregate's shuffle instead of
-    scanning the sales again, and nothing is collected to the driver.
+    ones included. It enters as a scalar subquery: a global maximum, which
+    each task reduces to one row before a single-row merge, so nothing is
+    collected to the driver and no per-buyer shuffle is needed for it.
     """
-    per_buyer = sales.groupBy("customer_id").agg(
-        F.max(utc_sale_date("invoice_ts")).alias("last_date"),
-        _orders("frequency"),
-        money_sum("line_total").alias("monetary"),
+    anchor = sales.agg(F.max(utc_sale_date("invoice_ts"))).scalar()
+    per_buyer = (
+        sales.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.max(utc_sale_date("invoice_ts")).alias("last_date"),
+            _orders("frequency"),
+            money_sum("line_total").alias("monetary"),
+        )
     )
-    anchor = per_buyer.agg(F.max("last_date")).scalar()
-    return per_buyer.filter(F.col("customer_id").isNotNull()).select(
+    return per_buyer.select(
         "customer_id",
         F.datediff(anchor, F.col("last_date")).cast("int").alias("recency_days"),
         "frequency",

@@ -1,15 +1,18 @@
 """The batch report run: raw lines in, the KPI table and eight reports out.
 
-Raw lines are typed once and the columns the reports need are persisted
-(memory, spilling to disk), so the source is scanned once for all nine
-outputs. A lost executor only costs the recomputation of its cached
-partitions from the scan. Every output is rewritten on each run, header-only
+By default the raw lines are typed once and the columns the reports need are
+written as a Parquet table in the session's shared checkpoint folder. That
+cuts the lineage: the nine outputs then scan a narrow, already typed table
+(column pruning and filter pushdown apply), the raw source is read and parsed
+once instead of nine times, and a lost executor never forces a re-read of the
+source. The staged table is removed when the run ends. ``stage="none"``
+recomputes from the source for each output instead, which is cheaper only
+when the input is small. Every output is rewritten on each run, header-only
 when empty, as one headed CSV named by the report.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from tillroll.operators.reports import (
     top_products_by_revenue,
 )
 from tillroll.sources.report_files import read_report_text, write_report
+from tillroll.sources.workspace import fresh_dir, remove_dir
 
 # Saved outputs of a run, in the order they are produced.
 REPORT_NAMES = [
@@ -56,7 +60,7 @@ REPORT_COLUMNS = {
 }
 
 # Typed-line columns that the KPI table and the reports read.
-_CACHED_COLUMNS = [
+_STAGED_COLUMNS = [
     "invoice_no",
     "stock_code",
     "description",
@@ -102,16 +106,32 @@ def saved_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return out
 
 
-def run_reports(spark: SparkSession, raw: DataFrame, output_dir: str, top: int = DEFAULT_TOP) -> DataFrame:
+def run_reports(
+    spark: SparkSession,
+    raw: DataFrame,
+    output_dir: str,
+    top: int = DEFAULT_TOP,
+    stage: str = "table",
+) -> DataFrame:
     """Compute and save the KPI table and the eight reports; return their row counts.
 
     ``raw`` holds the eight raw columns (see ``read_lines``). Only the
     rankings are cut, at ``top``; the calendar reports keep every group.
+    ``stage`` is ``"table"`` (type once into a staged Parquet table) or
+    ``"none"`` (type from the source for each output).
     """
-    typed = enrich_lines(raw).select(*_CACHED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = enrich_lines(raw).select(*_STAGED_COLUMNS)
+    staged = None
+    if stage == "table":
+        staged = fresh_dir(spark, "typed-lines")
+        typed.write.parquet(staged)
+        typed = spark.read.parquet(staged)
+    elif stage != "none":
+        raise ValueError(f"stage must be 'table' or 'none', not {stage!r}")
     try:
         for name, report in build_reports(typed, top).items():
             write_report(report, output_dir, name)
     finally:
-        typed.unpersist()
+        if staged is not None:
+            remove_dir(spark, staged)
     return saved_row_counts(spark, output_dir)
