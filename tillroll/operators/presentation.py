@@ -21,6 +21,9 @@ from tillroll.functions.display import (
     whole_pounds,
 )
 from tillroll.functions.lines import iso_weekday_of_name
+from tillroll.operators import measures as _measures
+from tillroll.operators import reports as _reports
+from tillroll.operators.cleaning import TYPED_LINES_CTE
 from tillroll.operators.measures import DECIMAL_KPIS, KPI_NAMES
 from tillroll.operators.reports import (
     DEFAULT_TOP,
@@ -249,3 +252,124 @@ def headline_kpis(kpi_rows: DataFrame) -> DataFrame:
         .repartition(1)
         .sortWithinPartitions("position")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a view named invoice_lines. Numbers are rounded
+# half-to-even (round_even) and grouped with U+202F (chr(8239)).
+# ---------------------------------------------------------------------------
+
+
+def _grouped_sql(x: str) -> str:
+    return f"replace(format('{{:,}}', CAST(round_even(CAST({x} AS DECIMAL(38,10)), 0) AS BIGINT)), ',', chr(8239))"
+
+
+def _pounds_sql(x: str) -> str:
+    return f"('£' || chr(8239) || {_grouped_sql(x)})"
+
+
+def _percent_sql(x: str) -> str:
+    shortest = rf"regexp_replace(regexp_replace(CAST(CAST({x} AS DECIMAL(38,2)) AS VARCHAR), '0+$', ''), '\.$', '.0')"
+    return f"(replace({shortest}, '.', ',') || ' %')"
+
+
+def _label_sql(x: str) -> str:
+    words = rf"list_filter(regexp_split_to_array(coalesce({x}, ''), '[\s\pZ\x{{1c}}-\x{{1f}}\x{{85}}]+'), lambda w: w <> '')"
+    return f"array_to_string(list_transform({words}, lambda w: upper(w[1]) || lower(w[2:])), ' ')[1:34]"
+
+
+_RANK_PRODUCTS_SQL = "stock_code ASC NULLS LAST, description ASC NULLS LAST"
+
+
+def _series_sql(name: str, report_sql: str, order: str, label: str, value: str) -> str:
+    return f"""
+    SELECT '{name}' AS series, CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS position,
+           coalesce({label}, '') AS label, CAST({value} AS DOUBLE) AS value
+    FROM ({report_sql}) AS r
+    """
+
+
+PRODUCT_LABELS_SQL = f"""
+WITH {TYPED_LINES_CTE}
+SELECT description, {_label_sql("description")} AS label FROM (SELECT DISTINCT description FROM sales)
+"""
+
+CHART_SERIES_SQL = " UNION ALL ".join(
+    [
+        _series_sql("month", _reports.REVENUE_BY_MONTH_SQL, "year_month ASC NULLS FIRST", "year_month", "revenue"),
+        _series_sql(
+            "weekday",
+            _reports.REVENUE_BY_WEEKDAY_SQL,
+            "array_position(['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'], day_of_week)"
+            " ASC NULLS FIRST",
+            "substr(day_of_week, 1, 3)",
+            "revenue",
+        ),
+        _series_sql(
+            "hour", _reports.REVENUE_BY_HOUR_SQL, "hour ASC NULLS FIRST", "coalesce(CAST(hour AS VARCHAR), '') || 'h'", "revenue"
+        ),
+        _series_sql(
+            "product_revenue",
+            _reports.TOP_PRODUCTS_BY_REVENUE_SQL,
+            f"revenue DESC NULLS LAST, {_RANK_PRODUCTS_SQL}",
+            _label_sql("description"),
+            "revenue",
+        ),
+        _series_sql(
+            "product_quantity",
+            _reports.TOP_PRODUCTS_BY_QUANTITY_SQL,
+            f"quantity_sold DESC NULLS LAST, {_RANK_PRODUCTS_SQL}",
+            _label_sql("description"),
+            "quantity_sold",
+        ),
+        _series_sql(
+            "export_markets", _reports.EXPORT_MARKETS_SQL, "revenue DESC NULLS LAST, country ASC NULLS LAST", "country", "revenue"
+        ),
+    ]
+)
+
+DISPLAY_TOP_CUSTOMERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, customer_id ASC) AS INTEGER) AS position,
+       CAST(customer_id AS VARCHAR) AS customer_id, {_pounds_sql("revenue")} AS revenue,
+       {_grouped_sql("orders")} AS orders, {_grouped_sql("quantity")} AS quantity
+FROM ({_reports.TOP_CUSTOMERS_SQL}) AS r
+"""
+
+DISPLAY_CUSTOMER_RFM_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY monetary DESC NULLS LAST, customer_id ASC) AS INTEGER) AS position,
+       CAST(customer_id AS VARCHAR) AS customer_id, coalesce({_grouped_sql("recency_days")}, '') AS recency_days,
+       {_grouped_sql("frequency")} AS frequency, {_pounds_sql("monetary")} AS monetary
+FROM ({_reports.CUSTOMER_RFM_SQL}) AS r
+"""
+
+DISPLAY_COUNTRY_TABLE_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, country ASC NULLS LAST) AS INTEGER) AS position,
+       coalesce(country, '') AS country, {_pounds_sql("revenue")} AS revenue,
+       {_grouped_sql("orders")} AS orders, {_grouped_sql("customers")} AS customers
+FROM ({_reports.REVENUE_BY_COUNTRY_SQL}) AS r
+"""
+
+_KPI_TEXT = [
+    (name, f"CAST({name} AS VARCHAR)" if name in DECIMAL_KPIS else f"CAST(CAST({name} AS BIGINT) AS VARCHAR)")
+    for name in KPI_NAMES
+]
+
+KPI_TABLE_SQL = " UNION ALL ".join(
+    f"SELECT CAST({pos} AS INTEGER) AS position, '{name}' AS metric, {text} AS value FROM ({_measures.KPIS_SQL}) AS k"
+    for pos, (name, text) in enumerate(_KPI_TEXT, start=1)
+)
+
+_HEADLINE_TEXT = {
+    "revenue": _pounds_sql("revenue"),
+    "orders": _grouped_sql("orders"),
+    "customers": _grouped_sql("customers"),
+    "avg_order_value": _pounds_sql("avg_order_value"),
+    "products": _grouped_sql("products"),
+    "cancellation_rate_pct": _percent_sql("cancellation_rate_pct"),
+}
+
+HEADLINE_KPIS_SQL = " UNION ALL ".join(
+    f"SELECT CAST({pos} AS INTEGER) AS position, '{name}' AS metric, {_HEADLINE_TEXT[name]} AS text "
+    f"FROM ({_measures.KPIS_SQL}) AS k"
+    for pos, name in enumerate(HEADLINE_METRICS, start=1)
+)

@@ -257,3 +257,20 @@ def dashboard_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the spreadsheet rows as headed CSV in a fresh folder and read them back."""
     return land_sheet_rows(spark, read_table(spark, tables_dir, "sheet_rows"), fresh_dir(spark, "landed"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the saved outputs read back, over invoice_lines.
+# ---------------------------------------------------------------------------
+
+WRITE_REPORT_SQL = f"""
+SELECT CAST(year_month AS VARCHAR) AS year_month, CAST(revenue AS VARCHAR) AS revenue,
+       CAST(orders AS VARCHAR) AS orders, CAST(quantity AS VARCHAR) AS quantity
+FROM ({reports.REVENUE_BY_MONTH_SQL}) AS r
+"""
+
+READ_REPORT_SQL = f"""
+SELECT country, coalesce(CAST(revenue AS DOUBLE), 0.0) AS revenue,
+       coalesce(CAST(orders AS DOUBLE), 0.0) AS orders, coalesce(CAST(customers AS DOUBLE), 0.0) AS customers
+FROM ({reports.REVENUE_BY_COUNTRY_SQL}) AS r
+"""
