@@ -21,19 +21,12 @@ from tillroll.functions.display import (
     whole_pounds,
 )
 from tillroll.functions.lines import iso_weekday_of_name
+from tillroll.functions.money import money_sum
 from tillroll.operators import measures as _measures
 from tillroll.operators import reports as _reports
 from tillroll.operators.cleaning import TYPED_LINES_CTE
 from tillroll.operators.measures import DECIMAL_KPIS, KPI_NAMES
-from tillroll.operators.reports import (
-    DEFAULT_TOP,
-    export_markets,
-    revenue_by_hour,
-    revenue_by_month,
-    revenue_by_weekday,
-    top_products_by_quantity,
-    top_products_by_revenue,
-)
+from tillroll.operators.reports import DEFAULT_TOP
 from tillroll.schema import HOME_COUNTRY
 
 # Rows shown in each dashboard table.
@@ -157,15 +150,100 @@ def series_from_reports(
 
 
 def chart_series(sales: DataFrame, n: int = DEFAULT_TOP, home: str = HOME_COUNTRY) -> DataFrame:
-    """The dashboard's six ordered chart series computed from valid sales."""
-    return series_from_reports(
-        revenue_by_month(sales),
-        revenue_by_weekday(sales),
-        revenue_by_hour(sales),
-        top_products_by_revenue(sales, n),
-        top_products_by_quantity(sales, n),
-        export_markets(sales, n, home),
+    """The dashboard's six ordered chart series, from one pass over valid sales.
+
+    A single grouping-sets aggregate yields revenue and units per month, per
+    weekday, per hour, per (code, description) product and per country, so the
+    sales are scanned and shuffled once (with partial aggregation) instead of
+    once per series. Each product row feeds both product series. Every series
+    is then numbered with ``row_number`` over its own order; the products and
+    the countries are cut at ``n``, and the home market is removed after the
+    cut before the export markets are numbered. All windows run over the
+    aggregated rows, whose count is bounded by the calendar, the catalogue and
+    the country list, not by the number of sales.
+    """
+    keys = ["year_month", "day_of_week", "hour", "stock_code", "description", "country"]
+    cells = sales.groupingSets(
+        [["year_month"], ["day_of_week"], ["hour"], ["stock_code", "description"], ["country"]], *keys
+    ).agg(
+        money_sum("line_total").alias("revenue"),
+        F.sum("quantity").cast("long").alias("quantity_sold"),
+        *(F.grouping(k).alias(f"rolled_{k}") for k in ("year_month", "day_of_week", "hour", "stock_code", "country")),
+    )
+
+    def grouped_by(key: str) -> Column:
+        return F.col(f"rolled_{key}") == 0
+
+    def entry(name: str, label: Column, value: str, **sort_keys: Column) -> Column:
+        fields = {k: sort_keys.get(k, F.lit(None)) for k in _SORT_FIELDS}
+        return F.struct(
+            F.lit(name).alias("series"),
+            *(v.cast(t).alias(k) for (k, v), t in zip(fields.items(), _SORT_TYPES)),
+            F.coalesce(label, F.lit("")).alias("label"),
+            F.col(value).cast("double").alias("value"),
+        )
+
+    product = {"code": F.col("stock_code"), "desc": F.col("description")}
+    candidates = F.array(
+        F.when(grouped_by("year_month"), entry("month", F.col("year_month"), "revenue", month=F.col("year_month"))),
+        F.when(
+            grouped_by("day_of_week"),
+            entry("weekday", F.substring("day_of_week", 1, 3), "revenue", day=iso_weekday_of_name("day_of_week")),
+        ),
+        F.when(
+            grouped_by("hour"),
+            entry(
+                "hour",
+                F.concat(F.coalesce(F.col("hour").cast("string"), F.lit("")), F.lit("h")),
+                "revenue",
+                hour=F.col("hour"),
+            ),
+        ),
+        F.when(
+            grouped_by("stock_code"),
+            entry("product_revenue", product_label("description"), "revenue", measure=F.col("revenue"), **product),
+        ),
+        F.when(
+            grouped_by("stock_code"),
+            entry(
+                "product_quantity",
+                product_label("description"),
+                "quantity_sold",
+                measure=F.col("quantity_sold"),
+                **product,
+            ),
+        ),
+        F.when(
+            grouped_by("country"),
+            entry("export_markets", F.col("country"), "revenue", measure=F.col("revenue"), country=F.col("country")),
+        ),
     )
+    rows = cells.select(F.explode(F.filter(candidates, lambda c: c.isNotNull())).alias("s")).select("s.*")
+    by_series = Window.partitionBy("series").orderBy(
+        F.asc_nulls_first("month"),
+        F.asc_nulls_first("day"),
+        F.asc_nulls_first("hour"),
+        F.desc_nulls_last("measure"),
+        F.asc_nulls_last("code"),
+        F.asc_nulls_last("desc"),
+        F.asc_nulls_last("country"),
+    )
+    ranked = rows.withColumn("rank", F.row_number().over(by_series))
+    cut = F.col("series").isin("product_revenue", "product_quantity", "export_markets")
+    home_row = (F.col("series") == "export_markets") & F.col("country").eqNullSafe(F.lit(home))
+    kept = ranked.filter((~cut | (F.col("rank") <= n)) & ~home_row)
+    renumbered = Window.partitionBy("series").orderBy("rank")
+    return kept.select(
+        "series",
+        F.row_number().over(renumbered).cast("int").alias("position"),
+        "label",
+        "value",
+    )
+
+
+# Sort keys of a chart row and their types; each series uses only its own.
+_SORT_FIELDS = ["month", "day", "hour", "measure", "code", "desc", "country"]
+_SORT_TYPES = ["string", "int", "int", "decimal(38,2)", "string", "string", "string"]
 
 
 # --- display tables ---------------------------------------------------------
