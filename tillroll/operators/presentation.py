@@ -218,7 +218,7 @@ def chart_series(sales: DataFrame, n: int = DEFAULT_TOP, home: str = HOME_COUNTR
             entry("export_markets", F.col("country"), "revenue", measure=F.col("revenue"), country=F.col("country")),
         ),
     )
-    rows = cells.select(F.explode(F.filter(candidates, lambda c: c.isNotNull())).alias("s")).select("s.*")
+    rows = cells.select(F.explode(candidates).alias("s")).filter(F.col("s").isNotNull()).select("s.*")
     by_series = Window.partitionBy("series").orderBy(
         F.asc_nulls_first("month"),
         F.asc_nulls_first("day"),
