@@ -225,3 +225,27 @@ def test_rounded_ratio_is_exact_half_up(spark):
     df = spark.createDataFrame(rows, "n decimal(38,2), d long")
     got = [r[0] for r in df.select(rounded_ratio(F.col("n"), F.col("d"))).collect()]
     assert got == [D("0.13"), D("0.67"), D("0.00"), D("0.00"), D("-0.13")]
+
+
+def test_order_value_bands(spark):
+    rows = [line("1", price=5.0), line("1", price=4.99), line("2", price=10.0), line("3", qty=100, price=10.0),
+            line("4", qty=2, price=600.0), line("C5", qty=-1, price=50.0)]
+    sales = cleaning.valid_sales(typed_of(spark, rows))
+    got = [tuple(r) for r in reports.order_value_bands(sales).collect()]
+    assert got == [(0, 10, 1, D("9.99")), (10, 100, 1, D("10.00")), (1000, None, 2, D("2200.00"))]
+
+
+def test_new_and_returning_customers(spark):
+    rows = [line("1", cust=1, date="2023-01-05 10:00:00"), line("2", cust=1, date="2023-02-05 10:00:00"),
+            line("3", cust=2, date="2023-02-06 10:00:00"), line("4", cust=None, date="2023-02-07 10:00:00"),
+            line("5", cust=3, date="n/a")]
+    sales = cleaning.valid_sales(typed_of(spark, rows))
+    got = [tuple(r) for r in reports.new_customers_by_month(sales).collect()]
+    assert got == [("2023-01", 1, 1, 0), ("2023-02", 2, 1, 1)]
+
+
+def test_cancellations_by_product(spark):
+    rows = [line("1", code="A", qty=10, price=2.0), line("C2", code="A", qty=-3, price=2.0),
+            line("C3", code="B", qty=-1, price=1.0), line("4", code="C", qty=5)]
+    got = {r.stock_code: tuple(r)[1:] for r in reports.cancellations_by_product(typed_of(spark, rows)).collect()}
+    assert got == {"A": (1, 3, D("6.00"), 10, D("30.00")), "B": (1, 1, D("1.00"), 0, D("0.00"))}

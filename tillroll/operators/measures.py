@@ -140,7 +140,7 @@ def home_market_share(sales: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _ratio_sql(num: str, den: str, scale: int = 1) -> str:
+def ratio_sql(num: str, den: str, scale: int = 1) -> str:
     n = f"CAST({num} * {100 * scale} AS HUGEINT)"
     d = f"CAST({den} AS HUGEINT)"
     return (
@@ -182,9 +182,9 @@ def _kpi_sql(keys: str, with_countries: bool) -> str:
     return f"""
     WITH {TYPED_LINES_CTE}, {_kpi_select_sql(keys, with_countries)}
     SELECT {keys} raw_lines, valid_lines, revenue, orders, customers, products, quantity, {countries}
-      CAST({_ratio_sql("revenue", "orders")} AS DECIMAL(38,2)) AS avg_order_value,
-      CAST({_ratio_sql("quantity", "orders")} AS DECIMAL(38,2)) AS items_per_order,
-      CAST({_ratio_sql("cancelled", "raw_lines", 100)} AS DECIMAL(38,2)) AS cancellation_rate_pct
+      CAST({ratio_sql("revenue", "orders")} AS DECIMAL(38,2)) AS avg_order_value,
+      CAST({ratio_sql("quantity", "orders")} AS DECIMAL(38,2)) AS items_per_order,
+      CAST({ratio_sql("cancelled", "raw_lines", 100)} AS DECIMAL(38,2)) AS cancellation_rate_pct
     FROM agg
     """
 
@@ -219,6 +219,6 @@ shares AS (
   FROM sales
 )
 SELECT home_revenue, total_revenue,
-       CAST({_ratio_sql("home_revenue", "total_revenue", 100)} AS DECIMAL(38,2)) AS home_share_pct
+       CAST({ratio_sql("home_revenue", "total_revenue", 100)} AS DECIMAL(38,2)) AS home_share_pct
 FROM shares
 """

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import iso_weekday_of_name, utc_sale_date
-from tillroll.functions.money import money_or_zero, money_sum
-from tillroll.operators.cleaning import TYPED_LINES_CTE
-from tillroll.operators.measures import kpis
+from tillroll.functions.money import money_or_zero, money_sum, rounded_ratio
+from tillroll.operators.cleaning import TYPED_LINES_CTE, valid_sale
+from tillroll.operators.measures import ratio_sql, kpis
 from tillroll.schema import HOME_COUNTRY
 
 DEFAULT_TOP = 10
@@ -214,6 +214,94 @@ def approx_orders_by_country(sales: DataFrame, rsd: float = 0.05) -> DataFrame:
     )
 
 
+# --- orders, customers and cancellations -----------------------------------
+
+# Lower bounds (pounds) of the order-value bands; each band runs to the next bound.
+ORDER_VALUE_BOUNDS = [0, 10, 100, 1000]
+
+
+def order_value_bands(sales: DataFrame, bounds: Sequence[int] = tuple(ORDER_VALUE_BOUNDS)) -> DataFrame:
+    """Orders and revenue per order-value band, lowest band first.
+
+    An order is a trimmed invoice number of the valid sales and its value the
+    sum of its line totals. Band ``[lower, upper)``; the last band has no upper
+    bound. Two aggregations: per invoice (partial aggregation before the
+    shuffle, so even a huge invoice sends one row per task), then per band
+    over the per-invoice rows.
+    """
+    per_order = sales.groupBy("invoice_no").agg(money_sum("line_total").alias("order_value"))
+    lower = F.lit(None).cast("int")
+    for b in bounds:
+        lower = F.when(F.col("order_value") >= F.lit(b), F.lit(b)).otherwise(lower)
+    upper = F.lit(None).cast("int")
+    for a, b in reversed(list(zip(bounds, bounds[1:]))):
+        upper = F.when(F.col("lower") == F.lit(a), F.lit(b)).otherwise(upper)
+    banded = per_order.withColumn("lower", lower.cast("int")).filter(F.col("lower").isNotNull())
+    by_band = banded.groupBy("lower").agg(
+        F.count(F.lit(1)).alias("orders"),
+        money_sum("order_value").alias("revenue"),
+    )
+    return sort_small(
+        by_band.select(F.col("lower").alias("lower_bound"), upper.alias("upper_bound"), "orders", "revenue"),
+        F.asc("lower_bound"),
+    )
+
+
+def new_customers_by_month(sales: DataFrame) -> DataFrame:
+    """Per month: active known customers, those buying for the first time, and the rest.
+
+    Only valid sales with a customer and a parsed time count. A customer's
+    first month is the earliest month of its sales. Both aggregations shuffle
+    by customer (first month) or by (month, customer) for the distinct count,
+    and partial aggregation keeps a customer with many lines to one row per task.
+    """
+    dated = sales.filter(F.col("customer_id").isNotNull() & F.col("year_month").isNotNull())
+    firsts = (
+        dated.groupBy("customer_id")
+        .agg(F.min("year_month").alias("year_month"))
+        .groupBy("year_month")
+        .agg(F.count(F.lit(1)).alias("new_customers"))
+    )
+    active = dated.groupBy("year_month").agg(F.count_distinct("customer_id").alias("active_customers"))
+    joined = active.join(firsts, "year_month", "left")
+    new = F.coalesce(F.col("new_customers"), F.lit(0)).cast("long")
+    return sort_small(
+        joined.select(
+            "year_month",
+            "active_customers",
+            new.alias("new_customers"),
+            (F.col("active_customers") - new).alias("returning_customers"),
+        ),
+        F.asc("year_month"),
+    )
+
+
+def cancellations_by_product(typed: DataFrame) -> DataFrame:
+    """Cancelled lines, units and value per trimmed stock code, next to the units sold.
+
+    One aggregation over typed lines: cancellation measures come from lines
+    flagged as cancelled (units and value are negated, so a usual cancellation
+    counts positive), sold units from valid sales. Only codes with at least one
+    cancellation are returned. ``cancelled_unit_pct`` is 100 x cancelled units
+    / sold units, half-up to 2 places, 0 when nothing was sold.
+    """
+    cancelled = F.coalesce(F.col("is_cancellation"), F.lit(False))
+    agg = typed.groupBy("stock_code").agg(
+        F.count_if(cancelled).alias("cancelled_lines"),
+        F.coalesce(F.sum(F.when(cancelled, -F.col("quantity"))), F.lit(0)).cast("long").alias("cancelled_units"),
+        money_or_zero(F.sum(F.when(cancelled, -F.col("line_total")))).alias("cancelled_value"),
+        F.coalesce(F.sum(F.when(valid_sale(), F.col("quantity"))), F.lit(0)).cast("long").alias("sold_units"),
+    )
+    return agg.filter(F.col("cancelled_lines") > 0).select(
+        "stock_code",
+        "cancelled_lines",
+        "cancelled_units",
+        "cancelled_value",
+        "sold_units",
+        rounded_ratio(F.col("cancelled_units"), F.col("sold_units"), scale=100).alias("cancelled_unit_pct"),
+    )
+
+
 # --- consistency ------------------------------------------------------------
 
 
@@ -385,3 +473,49 @@ SELECT report, CAST(coalesce(s, 0) AS DECIMAL(38,2)) AS report_revenue, kpi_reve
        CAST(coalesce(s, 0) AS DECIMAL(38,2)) = kpi_revenue AS equal
 FROM parts, total
 """
+
+ORDER_VALUE_BANDS_SQL = f"""
+WITH {TYPED_LINES_CTE},
+orders AS (SELECT invoice_no, sum(line_total) AS order_value FROM sales GROUP BY invoice_no),
+banded AS (
+  SELECT CASE WHEN order_value >= 1000 THEN 1000 WHEN order_value >= 100 THEN 100
+              WHEN order_value >= 10 THEN 10 WHEN order_value >= 0 THEN 0 END AS lower_bound,
+         order_value
+  FROM orders
+)
+SELECT CAST(lower_bound AS INTEGER) AS lower_bound,
+       CAST(CASE lower_bound WHEN 0 THEN 10 WHEN 10 THEN 100 WHEN 100 THEN 1000 END AS INTEGER) AS upper_bound,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(order_value) AS DECIMAL(38,2)) AS revenue
+FROM banded WHERE lower_bound IS NOT NULL GROUP BY lower_bound ORDER BY lower_bound
+"""
+
+NEW_CUSTOMERS_BY_MONTH_SQL = f"""
+WITH {TYPED_LINES_CTE},
+dated AS (SELECT * FROM sales WHERE customer_id IS NOT NULL AND year_month IS NOT NULL),
+firsts AS (
+  SELECT year_month, count(*) AS new_customers
+  FROM (SELECT customer_id, min(year_month) AS year_month FROM dated GROUP BY customer_id) GROUP BY year_month
+),
+active AS (SELECT year_month, count(DISTINCT customer_id) AS active_customers FROM dated GROUP BY year_month)
+SELECT a.year_month, CAST(a.active_customers AS BIGINT) AS active_customers,
+       CAST(coalesce(f.new_customers, 0) AS BIGINT) AS new_customers,
+       CAST(a.active_customers - coalesce(f.new_customers, 0) AS BIGINT) AS returning_customers
+FROM active a LEFT JOIN firsts f USING (year_month) ORDER BY a.year_month
+"""
+
+CANCELLATIONS_BY_PRODUCT_SQL = f"""
+WITH {TYPED_LINES_CTE},
+agg AS (
+  SELECT stock_code,
+         CAST(count(*) FILTER (WHERE coalesce(is_cancellation, false)) AS BIGINT) AS cancelled_lines,
+         CAST(coalesce(sum(-quantity) FILTER (WHERE coalesce(is_cancellation, false)), 0) AS BIGINT) AS cancelled_units,
+         CAST(coalesce(sum(-line_total) FILTER (WHERE coalesce(is_cancellation, false)), 0) AS DECIMAL(38,2))
+           AS cancelled_value,
+         CAST(coalesce(sum(quantity) FILTER (WHERE coalesce(NOT is_cancellation AND quantity > 0 AND unit_price > 0
+              AND invoice_no IS NOT NULL AND stock_code IS NOT NULL, false)), 0) AS BIGINT) AS sold_units
+  FROM typed_lines GROUP BY stock_code
+)
+SELECT stock_code, cancelled_lines, cancelled_units, cancelled_value, sold_units,
+       CAST({ratio_sql("cancelled_units", "sold_units", 100)} AS DECIMAL(38,2)) AS cancelled_unit_pct
+FROM agg WHERE cancelled_lines > 0
+"""

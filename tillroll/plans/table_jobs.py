@@ -182,6 +182,18 @@ def approx_orders_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_orders_by_country(sales(spark, tables_dir))
 
 
+def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.order_value_bands(sales(spark, tables_dir))
+
+
+def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.new_customers_by_month(sales(spark, tables_dir))
+
+
+def cancellations_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.cancellations_by_product(typed_lines(spark, tables_dir))
+
+
 def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     typed = typed_lines(spark, tables_dir)
     return reports.report_totals_check(typed, cleaning.valid_sales(typed))
