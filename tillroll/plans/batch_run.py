@@ -65,7 +65,6 @@ _STAGED_COLUMNS = [
     "stock_code",
     "description",
     "quantity",
-    "invoice_date",
     "unit_price",
     "customer_id",
     "country",
