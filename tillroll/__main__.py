@@ -24,7 +24,7 @@ from tillroll.plans.batch_run import run_reports
 from tillroll.plans.dashboard import save_dashboard
 from tillroll.schema import HOME_COUNTRY, RAW_SCHEMA
 from tillroll.sources.csv_lines import land_lines, read_lines
-from tillroll.streaming.country_totals import start_country_totals
+from tillroll.streaming.country_totals import DEFAULT_STATE_PARTITIONS, start_country_totals
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--output", required=True, help="folder for the published totals and leaderboard")
     s.add_argument("--max-files", type=int, default=1, help="new files per micro-batch")
     s.add_argument("--available-now", action="store_true", help="process what has landed, then stop")
-    s.add_argument("--state-partitions", type=int, default=None)
+    s.add_argument("--state-partitions", type=int, default=DEFAULT_STATE_PARTITIONS)
     return p
 
 
