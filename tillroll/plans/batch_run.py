@@ -13,6 +13,8 @@ when empty, as one headed CSV named by the report.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +95,19 @@ def build_reports(typed: DataFrame, top: int = DEFAULT_TOP) -> dict[str, DataFra
     }
 
 
+def save_all(outputs: dict[str, DataFrame], output_dir: str, concurrent_jobs: int = 4) -> None:
+    """Save independent outputs, submitting up to ``concurrent_jobs`` Spark jobs at a time.
+
+    Each output is a separate, small job (an aggregate over the same input);
+    running a few at once lets their stages share the executors instead of
+    leaving most of them idle while one report finishes.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_jobs)) as pool:
+        futures = [pool.submit(write_report, report, output_dir, name) for name, report in outputs.items()]
+        for future in futures:
+            future.result()
+
+
 def saved_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(report, rows)``: data rows in each saved output of a run."""
     parts = []
@@ -111,13 +126,15 @@ def run_reports(
     output_dir: str,
     top: int = DEFAULT_TOP,
     stage: str = "table",
+    concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Compute and save the KPI table and the eight reports; return their row counts.
 
     ``raw`` holds the eight raw columns (see ``read_lines``). Only the
     rankings are cut, at ``top``; the calendar reports keep every group.
     ``stage`` is ``"table"`` (type once into a staged Parquet table) or
-    ``"none"`` (type from the source for each output).
+    ``"none"`` (type from the source for each output). ``concurrent_jobs``
+    outputs are computed at a time.
     """
     typed = enrich_lines(raw).select(*_STAGED_COLUMNS)
     staged = None
@@ -128,8 +145,7 @@ def run_reports(
     elif stage != "none":
         raise ValueError(f"stage must be 'table' or 'none', not {stage!r}")
     try:
-        for name, report in build_reports(typed, top).items():
-            write_report(report, output_dir, name)
+        save_all(build_reports(typed, top), output_dir, concurrent_jobs)
     finally:
         if staged is not None:
             remove_dir(spark, staged)

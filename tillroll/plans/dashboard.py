@@ -19,9 +19,9 @@ from tillroll.operators.presentation import (
     headline_kpis,
     series_from_reports,
 )
-from tillroll.plans.batch_run import REPORT_COLUMNS
+from tillroll.plans.batch_run import REPORT_COLUMNS, save_all
 from tillroll.schema import HOME_COUNTRY
-from tillroll.sources.report_files import read_report, read_report_text, write_report
+from tillroll.sources.report_files import read_report, read_report_text
 
 # Panels of the dashboard, in page order.
 PANEL_NAMES = [
@@ -73,10 +73,10 @@ def build_dashboard(spark: SparkSession, reports_dir: str, home: str = HOME_COUN
 def save_dashboard(spark: SparkSession, reports_dir: str, output_dir: str, home: str = HOME_COUNTRY) -> DataFrame:
     """Build the dashboard panels, save each as CSV and return ``(panel, rows)``."""
     panels = build_dashboard(spark, reports_dir, home)
+    save_all(panels, output_dir)
     counts = []
     for name in PANEL_NAMES:
-        path = write_report(panels[name], output_dir, name)
-        saved = read_report_text(spark, path, ["first"])
+        saved = read_report_text(spark, f"{output_dir.rstrip('/')}/{name}", ["first"])
         counts.append(saved.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("panel"), "rows"))
     out = counts[0]
     for c in counts[1:]:
