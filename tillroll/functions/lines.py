@@ -2,8 +2,9 @@
 
 All of them are built-in Spark expressions, so they compile into whole-stage
 code and never leave the JVM. None of them depends on the session time zone:
-invoice dates are UTC wall-clock text, and the calendar buckets are read from
-that text once it has been validated.
+invoice dates are UTC wall-clock text, year, month and hour are sliced from
+that text once it has been validated, and the sale date and weekday come from
+the parsed instant counted in whole UTC days.
 """
 
 from __future__ import annotations

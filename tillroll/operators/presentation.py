@@ -22,8 +22,7 @@ from tillroll.functions.display import (
 )
 from tillroll.functions.lines import iso_weekday_of_name
 from tillroll.functions.money import money_sum
-from tillroll.operators import measures as _measures
-from tillroll.operators import reports as _reports
+from tillroll.operators import measures, reports
 from tillroll.operators.cleaning import TYPED_LINES_CTE
 from tillroll.operators.measures import DECIMAL_KPIS, KPI_NAMES
 from tillroll.operators.reports import DEFAULT_TOP
@@ -374,34 +373,34 @@ SELECT description, {_label_sql("description")} AS label FROM (SELECT DISTINCT d
 
 CHART_SERIES_SQL = " UNION ALL ".join(
     [
-        _series_sql("month", _reports.REVENUE_BY_MONTH_SQL, "year_month ASC NULLS FIRST", "year_month", "revenue"),
+        _series_sql("month", reports.REVENUE_BY_MONTH_SQL, "year_month ASC NULLS FIRST", "year_month", "revenue"),
         _series_sql(
             "weekday",
-            _reports.REVENUE_BY_WEEKDAY_SQL,
+            reports.REVENUE_BY_WEEKDAY_SQL,
             "array_position(['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'], day_of_week)"
             " ASC NULLS FIRST",
             "substr(day_of_week, 1, 3)",
             "revenue",
         ),
         _series_sql(
-            "hour", _reports.REVENUE_BY_HOUR_SQL, "hour ASC NULLS FIRST", "coalesce(CAST(hour AS VARCHAR), '') || 'h'", "revenue"
+            "hour", reports.REVENUE_BY_HOUR_SQL, "hour ASC NULLS FIRST", "coalesce(CAST(hour AS VARCHAR), '') || 'h'", "revenue"
         ),
         _series_sql(
             "product_revenue",
-            _reports.TOP_PRODUCTS_BY_REVENUE_SQL,
+            reports.TOP_PRODUCTS_BY_REVENUE_SQL,
             f"revenue DESC NULLS LAST, {_RANK_PRODUCTS_SQL}",
             _label_sql("description"),
             "revenue",
         ),
         _series_sql(
             "product_quantity",
-            _reports.TOP_PRODUCTS_BY_QUANTITY_SQL,
+            reports.TOP_PRODUCTS_BY_QUANTITY_SQL,
             f"quantity_sold DESC NULLS LAST, {_RANK_PRODUCTS_SQL}",
             _label_sql("description"),
             "quantity_sold",
         ),
         _series_sql(
-            "export_markets", _reports.EXPORT_MARKETS_SQL, "revenue DESC NULLS LAST, country ASC NULLS LAST", "country", "revenue"
+            "export_markets", reports.EXPORT_MARKETS_SQL, "revenue DESC NULLS LAST, country ASC NULLS LAST", "country", "revenue"
         ),
     ]
 )
@@ -410,21 +409,21 @@ DISPLAY_TOP_CUSTOMERS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, customer_id ASC) AS INTEGER) AS position,
        CAST(customer_id AS VARCHAR) AS customer_id, {_pounds_sql("revenue")} AS revenue,
        {_grouped_sql("orders")} AS orders, {_grouped_sql("quantity")} AS quantity
-FROM ({_reports.TOP_CUSTOMERS_SQL}) AS r
+FROM ({reports.TOP_CUSTOMERS_SQL}) AS r
 """
 
 DISPLAY_CUSTOMER_RFM_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY monetary DESC NULLS LAST, customer_id ASC) AS INTEGER) AS position,
        CAST(customer_id AS VARCHAR) AS customer_id, coalesce({_grouped_sql("recency_days")}, '') AS recency_days,
        {_grouped_sql("frequency")} AS frequency, {_pounds_sql("monetary")} AS monetary
-FROM ({_reports.CUSTOMER_RFM_SQL}) AS r
+FROM ({reports.CUSTOMER_RFM_SQL}) AS r
 """
 
 DISPLAY_COUNTRY_TABLE_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, country ASC NULLS LAST) AS INTEGER) AS position,
        coalesce(country, '') AS country, {_pounds_sql("revenue")} AS revenue,
        {_grouped_sql("orders")} AS orders, {_grouped_sql("customers")} AS customers
-FROM ({_reports.REVENUE_BY_COUNTRY_SQL}) AS r
+FROM ({reports.REVENUE_BY_COUNTRY_SQL}) AS r
 """
 
 _KPI_TEXT = [
@@ -433,7 +432,7 @@ _KPI_TEXT = [
 ]
 
 KPI_TABLE_SQL = " UNION ALL ".join(
-    f"SELECT CAST({pos} AS INTEGER) AS position, '{name}' AS metric, {text} AS value FROM ({_measures.KPIS_SQL}) AS k"
+    f"SELECT CAST({pos} AS INTEGER) AS position, '{name}' AS metric, {text} AS value FROM ({measures.KPIS_SQL}) AS k"
     for pos, (name, text) in enumerate(_KPI_TEXT, start=1)
 )
 
@@ -448,6 +447,6 @@ _HEADLINE_TEXT = {
 
 HEADLINE_KPIS_SQL = " UNION ALL ".join(
     f"SELECT CAST({pos} AS INTEGER) AS position, '{name}' AS metric, {_HEADLINE_TEXT[name]} AS text "
-    f"FROM ({_measures.KPIS_SQL}) AS k"
+    f"FROM ({measures.KPIS_SQL}) AS k"
     for pos, name in enumerate(HEADLINE_METRICS, start=1)
 )
