@@ -76,3 +76,12 @@ def test_chart_series_reads_the_lines_once(spark, tables):
 def test_calendar_reports_need_no_sampling_sort(spark, tables):
     for name in ("revenue_by_month", "revenue_by_weekday", "revenue_by_hour"):
         assert "rangepartitioning" not in plan_text(getattr(jobs, name)(spark, tables))
+
+
+@pytest.mark.parametrize("name", ["kpis", "kpis_by_country", "revenue_by_country_all", "product_revenue_all", "customer_rfm_all"])
+def test_aggregations_combine_before_the_shuffle(spark, tables, name):
+    plan = plan_text(getattr(jobs, name)(spark, tables))
+    tree = plan.split("\n\n")[0]
+    first_exchange = tree.rfind("Exchange")
+    assert first_exchange > 0 and "HashAggregate" in tree[first_exchange:]
+    assert "partial_" in plan
