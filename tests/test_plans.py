@@ -71,6 +71,8 @@ def test_chart_series_reads_the_lines_once(spark, tables):
     scans = [line for line in plan.splitlines() if re.match(r"\(\d+\) Scan parquet", line)]
     assert len(scans) == 1
     assert "Expand" in plan
+    # Products and markets are cut to the top n in each task before the ranking shuffle.
+    assert "WindowGroupLimit" in plan
 
 
 def test_calendar_reports_need_no_sampling_sort(spark, tables):

@@ -154,12 +154,13 @@ def chart_series(sales: DataFrame, n: int = DEFAULT_TOP, home: str = HOME_COUNTR
     A single grouping-sets aggregate yields revenue and units per month, per
     weekday, per hour, per (code, description) product and per country, so the
     sales are scanned and shuffled once (with partial aggregation) instead of
-    once per series. Each product row feeds both product series. Every series
-    is then numbered with ``row_number`` over its own order; the products and
-    the countries are cut at ``n``, and the home market is removed after the
-    cut before the export markets are numbered. All windows run over the
-    aggregated rows, whose count is bounded by the calendar, the catalogue and
-    the country list, not by the number of sales.
+    once per series. Each product row feeds both product series. The calendar
+    series are numbered with ``row_number`` over their own order (one row per
+    month, weekday or hour). The products and the countries are ranked and
+    cut at ``n`` with a literal bound, so Spark keeps only ``n`` rows per
+    series in each task before the ranking shuffle however many products
+    there are; the home market is removed after the cut, before the export
+    markets are numbered.
     """
     keys = ["year_month", "day_of_week", "hour", "stock_code", "description", "country"]
     cells = sales.groupingSets(
@@ -218,28 +219,40 @@ def chart_series(sales: DataFrame, n: int = DEFAULT_TOP, home: str = HOME_COUNTR
         ),
     )
     rows = cells.select(F.explode(candidates).alias("s")).filter(F.col("s").isNotNull()).select("s.*")
-    by_series = Window.partitionBy("series").orderBy(
-        F.asc_nulls_first("month"),
-        F.asc_nulls_first("day"),
-        F.asc_nulls_first("hour"),
+    # Rank within (series, calendar key): a calendar row is its own group and
+    # ranks 1; a product or market series is one group ranked by its measure.
+    # The literal bound lets Spark keep only n rows per group in each task
+    # before the ranking shuffle, however many products there are.
+    calendar_key = F.when(F.col("series").isin(*_CALENDAR_SERIES), F.col("label"))
+    by_measure = Window.partitionBy("series", "calendar_key").orderBy(
         F.desc_nulls_last("measure"),
         F.asc_nulls_last("code"),
         F.asc_nulls_last("desc"),
         F.asc_nulls_last("country"),
     )
-    ranked = rows.withColumn("rank", F.row_number().over(by_series))
-    cut = F.col("series").isin("product_revenue", "product_quantity", "export_markets")
+    ranked = (
+        rows.withColumn("calendar_key", calendar_key)
+        .withColumn("rank", F.row_number().over(by_measure))
+        .filter(F.col("rank") <= n)
+    )
     home_row = (F.col("series") == "export_markets") & F.col("country").eqNullSafe(F.lit(home))
-    kept = ranked.filter((~cut | (F.col("rank") <= n)) & ~home_row)
-    renumbered = Window.partitionBy("series").orderBy("rank")
-    return kept.select(
+    in_order = Window.partitionBy("series").orderBy(
+        F.asc_nulls_first("month"),
+        F.asc_nulls_first("day"),
+        F.asc_nulls_first("hour"),
+        F.asc("rank"),
+    )
+    return ranked.filter(~home_row).select(
         "series",
-        F.row_number().over(renumbered).cast("int").alias("position"),
+        F.row_number().over(in_order).cast("int").alias("position"),
         "label",
         "value",
     )
 
 
+# Series that are not cut: one row per calendar group.
+_CALENDAR_SERIES = ("month", "weekday", "hour")
+
 # Sort keys of a chart row and their types; each series uses only its own.
 _SORT_FIELDS = ["month", "day", "hour", "measure", "code", "desc", "country"]
 _SORT_TYPES = ["string", "int", "int", "decimal(38,2)", "string", "string", "string"]
