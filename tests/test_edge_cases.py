@@ -16,6 +16,7 @@ D = Decimal
 NNBSP = "\u202f"
 
 
+# Builds one made-up invoice line; each test changes only the fields it is about.
 def line(invoice="1", code="A1", desc="THING", qty=1, date="2023-06-07 09:05:00", price=1.0, cust=1, country="X"):
     return (invoice, code, desc, qty, date, price, cust, country)
 

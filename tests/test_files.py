@@ -27,6 +27,7 @@ def write_text(path, lines):
 
 
 def test_read_lines_parses_quotes_short_rows_and_bad_numbers(spark, tmp_path):
+    # Deliberately broken CSV lines, made up for the test.
     write_text(
         tmp_path / "a.csv",
         [
@@ -66,6 +67,7 @@ def test_lines_survive_a_csv_round_trip(spark, tmp_path):
 
 
 def test_land_lines_normalises_spreadsheet_rows(spark, tmp_path):
+    # Spreadsheet rows made up for the test: an empty text, a NaN customer, a fraction of a second.
     sheet = spark.createDataFrame(
         [
             (1, "536365", "85123A", "WHITE HEART ", 6, datetime(2010, 12, 1, 8, 26, 0, 999000), 2.55, 17850.0, "UK"),
