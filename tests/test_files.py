@@ -165,3 +165,15 @@ def test_landed_sheet_rows_match_their_normalised_form(spark, tmp_path, name):
     got = land_lines(spark, sheet, str(tmp_path / "landed"))
     want = normalise_sheet_rows(sheet)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_saving_jobs_write_where_asked(spark, tmp_path):
+    from tillroll.plans import table_jobs
+
+    tables = table_set("sf0.001")
+    rows = table_jobs.write_report(spark, tables, str(tmp_path / "out")).count()
+    assert rows > 0 and os.path.isdir(tmp_path / "out" / "revenue_by_month")
+    summary = {r.panel: r.rows for r in table_jobs.dashboard_build(spark, tables, str(tmp_path / "dash")).collect()}
+    assert summary["headline_kpis"] == 6
+    assert os.path.isdir(tmp_path / "dash" / "reports" / "kpi_table")
+    assert os.path.isdir(tmp_path / "dash" / "dashboard" / "chart_series")

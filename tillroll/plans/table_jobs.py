@@ -229,46 +229,60 @@ def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- saved outputs ----------------------------------------------------------
 
 
-def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Save the monthly revenue report and return its saved lines as text."""
-    folder = fresh_dir(spark, "reports")
+def _folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    return output_dir.rstrip("/") if output_dir else fresh_dir(spark, purpose)
+
+
+def write_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the monthly revenue report and return its saved lines as text.
+
+    ``output_dir`` defaults to a fresh folder under the shared checkpoint folder.
+    """
+    folder = _folder(spark, output_dir, "reports")
     path = save_report(reports.revenue_by_month(sales(spark, tables_dir)), folder, "revenue_by_month")
     return read_report_text(spark, path, ["year_month", "revenue", "orders", "quantity"])
 
 
-def kpi_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kpi_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the KPI table and return it read back, with its position as an integer."""
-    folder = fresh_dir(spark, "reports")
+    folder = _folder(spark, output_dir, "reports")
     table = presentation.kpi_table(measures.kpis(typed_lines(spark, tables_dir)))
     path = save_report(table, folder, "kpi_table")
     saved = read_report_text(spark, path, ["position", "metric", "value"])
     return saved.select(F.col("position").cast("int").alias("position"), "metric", "value")
 
 
-def read_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the country report, then read it back with numbers as double."""
-    folder = fresh_dir(spark, "reports")
+    folder = _folder(spark, output_dir, "reports")
     path = save_report(reports.revenue_by_country(sales(spark, tables_dir)), folder, "revenue_by_country")
     return load_report(
         spark, path, ["country", "revenue", "orders", "customers"], numeric=["revenue", "orders", "customers"]
     )
 
 
-def report_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the batch reports over the raw lines into a fresh folder; rows saved per output."""
-    return run_reports(spark, raw_lines(spark, tables_dir), fresh_dir(spark, "reports"))
+def report_batch_run(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the batch reports over the raw lines; rows saved per output."""
+    return run_reports(spark, raw_lines(spark, tables_dir), _folder(spark, output_dir, "reports"))
+
 
+def dashboard_build(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the batch reports, then build and save the dashboard panels from them.
 
-def dashboard_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the batch reports, then build and save the dashboard panels from them."""
-    reports_dir = fresh_dir(spark, "reports")
+    With ``output_dir`` the reports go to ``output_dir/reports`` and the panels
+    to ``output_dir/dashboard``.
+    """
+    base = output_dir.rstrip("/") if output_dir else None
+    reports_dir = f"{base}/reports" if base else fresh_dir(spark, "reports")
+    dashboard_dir = f"{base}/dashboard" if base else fresh_dir(spark, "dashboard")
     run_reports(spark, raw_lines(spark, tables_dir), reports_dir).collect()
-    return save_dashboard(spark, reports_dir, fresh_dir(spark, "dashboard"))
+    return save_dashboard(spark, reports_dir, dashboard_dir)
 
 
-def land_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the spreadsheet rows as headed CSV in a fresh folder and read them back."""
-    return land_sheet_rows(spark, read_table(spark, tables_dir, "sheet_rows"), fresh_dir(spark, "landed"))
+def land_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the spreadsheet rows as headed CSV and read them back."""
+    folder = _folder(spark, output_dir, "landed")
+    return land_sheet_rows(spark, read_table(spark, tables_dir, "sheet_rows"), folder)
 
 
 # ---------------------------------------------------------------------------
