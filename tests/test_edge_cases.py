@@ -250,3 +250,10 @@ def test_cancellations_by_product(spark):
             line("C3", code="B", qty=-1, price=1.0), line("4", code="C", qty=5)]
     got = {r.stock_code: tuple(r)[1:] for r in reports.cancellations_by_product(typed_of(spark, rows)).collect()}
     assert got == {"A": (1, 3, D("6.00"), 10, D("30.00")), "B": (1, 1, D("1.00"), 0, D("0.00"))}
+
+
+def test_an_order_without_a_value_keeps_its_own_band(spark):
+    rows = [line("1", price=float("nan")), line("2", price=5.0)]
+    sales = cleaning.valid_sales(typed_of(spark, rows))
+    got = [tuple(r) for r in reports.order_value_bands(sales).collect()]
+    assert got == [(None, None, 1, None), (0, 10, 1, D("5.00"))]

@@ -225,7 +225,9 @@ def order_value_bands(sales: DataFrame, bounds: Sequence[int] = tuple(ORDER_VALU
 
     An order is a trimmed invoice number of the valid sales and its value the
     sum of its line totals. Band ``[lower, upper)``; the last band has no upper
-    bound. Two aggregations: per invoice (partial aggregation before the
+    bound. An order with no computable value (every line total null) forms a
+    band of its own with null bounds, listed first, so every order counts
+    once. Two aggregations: per invoice (partial aggregation before the
     shuffle, so even a huge invoice sends one row per task), then per band
     over the per-invoice rows.
     """
@@ -236,14 +238,14 @@ def order_value_bands(sales: DataFrame, bounds: Sequence[int] = tuple(ORDER_VALU
     upper = F.lit(None).cast("int")
     for a, b in reversed(list(zip(bounds, bounds[1:]))):
         upper = F.when(F.col("lower") == F.lit(a), F.lit(b)).otherwise(upper)
-    banded = per_order.withColumn("lower", lower.cast("int")).filter(F.col("lower").isNotNull())
+    banded = per_order.withColumn("lower", lower.cast("int"))
     by_band = banded.groupBy("lower").agg(
         F.count(F.lit(1)).alias("orders"),
         money_sum("order_value").alias("revenue"),
     )
     return sort_small(
         by_band.select(F.col("lower").alias("lower_bound"), upper.alias("upper_bound"), "orders", "revenue"),
-        F.asc("lower_bound"),
+        F.asc_nulls_first("lower_bound"),
     )
 
 
@@ -486,7 +488,7 @@ banded AS (
 SELECT CAST(lower_bound AS INTEGER) AS lower_bound,
        CAST(CASE lower_bound WHEN 0 THEN 10 WHEN 10 THEN 100 WHEN 100 THEN 1000 END AS INTEGER) AS upper_bound,
        CAST(count(*) AS BIGINT) AS orders, CAST(sum(order_value) AS DECIMAL(38,2)) AS revenue
-FROM banded WHERE lower_bound IS NOT NULL GROUP BY lower_bound ORDER BY lower_bound
+FROM banded GROUP BY lower_bound ORDER BY lower_bound NULLS FIRST
 """
 
 NEW_CUSTOMERS_BY_MONTH_SQL = f"""
