@@ -34,10 +34,12 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw line typed (see ``cleaning.enrich_lines``)."""
     return cleaning.enrich_lines(raw_lines(spark, tables_dir))
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid sales among the typed lines."""
     return cleaning.valid_sales(typed_lines(spark, tables_dir))
 
 
@@ -45,46 +47,57 @@ def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trim_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four text columns trimmed of surrounding spaces, one row per raw line."""
     return cleaning.trim_text(raw_lines(spark, tables_dir))
 
 
 def parse_invoice_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw date text with its UTC timestamp, null when it does not parse."""
     return cleaning.parse_invoice_timestamp(raw_lines(spark, tables_dir))
 
 
 def flag_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trimmed invoice number with its cancellation flag."""
     return cleaning.flag_cancellations(raw_lines(spark, tables_dir))
 
 
 def line_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line's quantity, unit price and exact total in pennies."""
     return cleaning.line_totals(raw_lines(spark, tables_dir))
 
 
 def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line's invoice time with year, month, year-month, weekday name and hour."""
     return cleaning.calendar_buckets(raw_lines(spark, tables_dir))
 
 
 def iso_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line's invoice time with its weekday number, Monday 1."""
     return cleaning.iso_weekdays(raw_lines(spark, tables_dir))
 
 
 def enrich_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw line typed: 16 columns, nothing dropped."""
     return typed_lines(spark, tables_dir)
 
 
 def valid_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed lines that are genuine sales."""
     return sales(spark, tables_dir)
 
 
 def cancelled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed lines that are cancellations."""
     return cleaning.cancelled_lines(typed_lines(spark, tables_dir))
 
 
 def identified_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The valid sales that name a customer."""
     return cleaning.identified_sales(sales(spark, tables_dir))
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed lines that are not sales, each with the first rule it fails."""
     return cleaning.rejected_lines(typed_lines(spark, tables_dir))
 
 
@@ -92,22 +105,27 @@ def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven headline measures as one row."""
     return measures.kpis(typed_lines(spark, tables_dir))
 
 
 def kpis_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI set per trimmed country."""
     return measures.kpis_by_country(typed_lines(spark, tables_dir))
 
 
 def kpis_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI set per calendar month."""
     return measures.kpis_by_month(typed_lines(spark, tables_dir))
 
 
 def line_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of counts of bad or excluded lines."""
     return measures.line_quality_counts(typed_lines(spark, tables_dir))
 
 
 def home_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home-market revenue, total revenue and the home share."""
     return measures.home_market_share(sales(spark, tables_dir), HOME_COUNTRY)
 
 
@@ -115,86 +133,107 @@ def home_market_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and units per month, oldest first."""
     return reports.revenue_by_month(sales(spark, tables_dir))
 
 
 def revenue_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per weekday, Monday first."""
     return reports.revenue_by_weekday(sales(spark, tables_dir))
 
 
 def revenue_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per hour of the day."""
     return reports.revenue_by_hour(sales(spark, tables_dir))
 
 
 def weekday_hour_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and orders per weekday and hour."""
     return reports.weekday_hour_revenue(sales(spark, tables_dir))
 
 
 def country_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and units per country and month."""
     return reports.country_month_revenue(sales(spark, tables_dir))
 
 
 def latest_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest invoice time among valid sales."""
     return reports.latest_sale(sales(spark, tables_dir))
 
 
 def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most revenue."""
     return reports.top_products_by_revenue(sales(spark, tables_dir))
 
 
 def top_products_by_quantity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products with the most units sold."""
     return reports.top_products_by_quantity(sales(spark, tables_dir))
 
 
 def product_revenue_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, units and orders for every product."""
     return reports.product_revenue_all(sales(spark, tables_dir))
 
 
 def split_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock codes sold under several descriptions."""
     return reports.split_product_codes(sales(spark, tables_dir))
 
 
 def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten known customers with the most revenue."""
     return reports.top_customers(sales(spark, tables_dir))
 
 
 def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of the ten biggest spenders."""
     return reports.customer_rfm(sales(spark, tables_dir))
 
 
 def customer_rfm_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of every known customer."""
     return reports.customer_rfm_all(sales(spark, tables_dir))
 
 
 def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with the most revenue."""
     return reports.revenue_by_country(sales(spark, tables_dir))
 
 
 def revenue_by_country_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, orders and customers for every country."""
     return reports.revenue_by_country_all(sales(spark, tables_dir))
 
 
 def export_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country top ten without the home market."""
     return reports.export_markets(sales(spark, tables_dir))
 
 
 def approx_orders_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country revenue and units with estimated orders."""
     return reports.approx_orders_by_country(sales(spark, tables_dir))
 
 
 def order_value_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per order-value band."""
     return reports.order_value_bands(sales(spark, tables_dir))
 
 
 def new_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active, new and returning known customers per month."""
     return reports.new_customers_by_month(sales(spark, tables_dir))
 
 
 def cancellations_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled lines, units and value per stock code."""
     return reports.cancellations_by_product(typed_lines(spark, tables_dir))
 
 
 def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each revenue breakdown adds up to the revenue KPI."""
     typed = typed_lines(spark, tables_dir)
     return reports.report_totals_check(typed, cleaning.valid_sales(typed))
 
@@ -203,26 +242,32 @@ def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Short display labels for the product descriptions."""
     return presentation.product_labels(sales(spark, tables_dir))
 
 
 def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's six chart series."""
     return presentation.chart_series(sales(spark, tables_dir))
 
 
 def display_top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-customers table as display text."""
     return presentation.display_top_customers(reports.top_customers(sales(spark, tables_dir)))
 
 
 def display_customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The RFM table as display text."""
     return presentation.display_customer_rfm(reports.customer_rfm(sales(spark, tables_dir)))
 
 
 def display_country_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The country table as display text."""
     return presentation.display_country_table(reports.revenue_by_country(sales(spark, tables_dir)))
 
 
 def headline_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six headline KPI cards as display text."""
     return presentation.headline_kpis(presentation.kpi_table(measures.kpis(typed_lines(spark, tables_dir))))
 
 
