@@ -22,6 +22,7 @@ JOBS = [
     and getattr(jobs, name).__module__ == jobs.__name__
     and name not in {"read_table", "raw_lines", "typed_lines", "sales"}
     and name not in {"write_report", "kpi_table", "read_report", "report_batch_run", "dashboard_build", "land_lines"}
+    and name != "report_totals_check"
 ]
 
 

@@ -13,7 +13,9 @@ when empty, as one headed CSV named by the report.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +122,29 @@ def saved_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return out
 
 
+@contextmanager
+def staged_typed_lines(spark: SparkSession, raw: DataFrame, stage: str = "table") -> Iterator[DataFrame]:
+    """Typed lines (the columns the reports read) for the duration of a ``with`` block.
+
+    ``stage="table"`` types the raw lines once into a Parquet table under the
+    shared checkpoint folder and yields a scan of it, which cuts the lineage;
+    the table is removed when the block ends. ``stage="none"`` yields the lazy
+    typing of ``raw`` itself.
+    """
+    typed = enrich_lines(raw).select(*_STAGED_COLUMNS)
+    if stage == "none":
+        yield typed
+        return
+    if stage != "table":
+        raise ValueError(f"stage must be 'table' or 'none', not {stage!r}")
+    staged = fresh_dir(spark, "typed-lines")
+    typed.write.parquet(staged)
+    try:
+        yield spark.read.parquet(staged)
+    finally:
+        remove_dir(spark, staged)
+
+
 def run_reports(
     spark: SparkSession,
     raw: DataFrame,
@@ -136,17 +161,6 @@ def run_reports(
     ``"none"`` (type from the source for each output). ``concurrent_jobs``
     outputs are computed at a time.
     """
-    typed = enrich_lines(raw).select(*_STAGED_COLUMNS)
-    staged = None
-    if stage == "table":
-        staged = fresh_dir(spark, "typed-lines")
-        typed.write.parquet(staged)
-        typed = spark.read.parquet(staged)
-    elif stage != "none":
-        raise ValueError(f"stage must be 'table' or 'none', not {stage!r}")
-    try:
+    with staged_typed_lines(spark, raw, stage) as typed:
         save_all(build_reports(typed, top), output_dir, concurrent_jobs)
-    finally:
-        if staged is not None:
-            remove_dir(spark, staged)
     return saved_row_counts(spark, output_dir)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning, measures, presentation, reports
-from tillroll.plans.batch_run import run_reports
+from tillroll.plans.batch_run import run_reports, staged_typed_lines
 from tillroll.plans.dashboard import save_dashboard
 from tillroll.schema import HOME_COUNTRY, RAW_SCHEMA
 from tillroll.sources.csv_lines import land_lines as land_sheet_rows
@@ -232,10 +232,18 @@ def cancellations_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cancellations_by_product(typed_lines(spark, tables_dir))
 
 
-def report_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each revenue breakdown adds up to the revenue KPI."""
-    typed = typed_lines(spark, tables_dir)
-    return reports.report_totals_check(typed, cleaning.valid_sales(typed))
+def report_totals_check(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether each revenue breakdown adds up to the revenue KPI.
+
+    The check re-runs the four breakdowns and the KPI, so the raw lines are
+    typed once into a staged table first; the four-row result is saved (to
+    ``output_dir`` or a fresh folder) before the staged table is removed.
+    """
+    path = f"{_folder(spark, output_dir, 'checks')}/report_totals_check"
+    with staged_typed_lines(spark, raw_lines(spark, tables_dir)) as typed:
+        check = reports.report_totals_check(typed, cleaning.valid_sales(typed))
+        check.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 # --- presentation -----------------------------------------------------------
