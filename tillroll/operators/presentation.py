@@ -261,9 +261,37 @@ _SORT_TYPES = ["string", "int", "int", "decimal(38,2)", "string", "string", "str
 # --- display tables ---------------------------------------------------------
 
 
-def _first_rows(report: DataFrame, file_order: bool, rank) -> DataFrame:
+def display_table(
+    report: DataFrame,
+    rank,
+    money: Sequence[str] = (),
+    counts: Sequence[str] = (),
+    ids: Sequence[str] = (),
+    file_order: bool = False,
+    rows: int = TABLE_ROWS,
+) -> DataFrame:
+    """The first ``rows`` rows of a ranked report as display text, numbered from 1.
+
+    Each column is formatted by its role: ``money`` in whole pounds, ``counts``
+    as grouped whole numbers, ``ids`` as plain digits; any other column is its
+    text. A null shows as ``''``. ``rank`` gives the report's order; with
+    ``file_order`` the report is a saved file read back, already in that order.
+    """
     ranked = with_file_position(report) if file_order else with_position(report, rank())
-    return ranked.filter(F.col("position") <= TABLE_ROWS)
+    first = ranked.filter(F.col("position") <= rows)
+
+    def shown(c: str) -> Column:
+        if c in money:
+            text = whole_pounds(c)
+        elif c in counts:
+            text = grouped_count(c)
+        elif c in ids:
+            text = plain_id(c)
+        else:
+            text = F.col(c).cast("string")
+        return F.coalesce(text, F.lit("")).alias(c)
+
+    return first.select("position", *(shown(c) for c in report.columns))
 
 
 def display_top_customers(report: DataFrame, file_order: bool = False) -> DataFrame:
@@ -272,34 +300,36 @@ def display_top_customers(report: DataFrame, file_order: bool = False) -> DataFr
     With ``file_order`` the report is a saved file read back, whose rows are
     already in rank order.
     """
-    return _first_rows(report, file_order, _rank_customer_revenue).select(
-        "position",
-        plain_id("customer_id").alias("customer_id"),
-        whole_pounds("revenue").alias("revenue"),
-        grouped_count("orders").alias("orders"),
-        grouped_count("quantity").alias("quantity"),
+    return display_table(
+        report,
+        _rank_customer_revenue,
+        money=["revenue"],
+        counts=["orders", "quantity"],
+        ids=["customer_id"],
+        file_order=file_order,
     )
 
 
 def display_customer_rfm(report: DataFrame, file_order: bool = False) -> DataFrame:
     """First 10 rows of the RFM report as display text; a null recency shows as ``''``."""
-    return _first_rows(report, file_order, _rank_customer_monetary).select(
-        "position",
-        plain_id("customer_id").alias("customer_id"),
-        F.coalesce(grouped_count("recency_days"), F.lit("")).alias("recency_days"),
-        grouped_count("frequency").alias("frequency"),
-        whole_pounds("monetary").alias("monetary"),
+    return display_table(
+        report,
+        _rank_customer_monetary,
+        money=["monetary"],
+        counts=["recency_days", "frequency"],
+        ids=["customer_id"],
+        file_order=file_order,
     )
 
 
 def display_country_table(report: DataFrame, file_order: bool = False) -> DataFrame:
     """First 10 rows of the country report as display text; a null country shows as ``''``."""
-    return _first_rows(report, file_order, _rank_country).select(
-        "position",
-        F.coalesce(F.col("country"), F.lit("")).alias("country"),
-        whole_pounds("revenue").alias("revenue"),
-        grouped_count("orders").alias("orders"),
-        grouped_count("customers").alias("customers"),
+    return display_table(
+        report,
+        _rank_country,
+        money=["revenue"],
+        counts=["orders", "customers"],
+        file_order=file_order,
     )
 
 
