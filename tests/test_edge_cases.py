@@ -257,3 +257,12 @@ def test_an_order_without_a_value_keeps_its_own_band(spark):
     sales = cleaning.valid_sales(typed_of(spark, rows))
     got = [tuple(r) for r in reports.order_value_bands(sales).collect()]
     assert got == [(None, None, 1, None), (0, 10, 1, D("5.00"))]
+
+
+def test_display_rfm_shows_a_missing_recency_as_empty(spark):
+    from tillroll.operators import presentation
+
+    rows = [line("1", date="n/a", cust=7, qty=1000, price=2.5), line("2", cust=8, qty=2, price=1.0)]
+    sales = cleaning.valid_sales(typed_of(spark, rows))
+    got = [tuple(r) for r in presentation.display_customer_rfm(reports.customer_rfm(sales)).collect()]
+    assert got == [(1, "7", "", "1", f"£{NNBSP}2{NNBSP}500"), (2, "8", "0", "1", f"£{NNBSP}2")]
