@@ -8,7 +8,7 @@ top-n or calendar reports, so that window runs over at most a few dozen rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -263,7 +263,7 @@ _SORT_TYPES = ["string", "int", "int", "decimal(38,2)", "string", "string", "str
 
 def display_table(
     report: DataFrame,
-    rank,
+    rank: Callable[[], list[Column]],
     money: Sequence[str] = (),
     counts: Sequence[str] = (),
     ids: Sequence[str] = (),
