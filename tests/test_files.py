@@ -177,3 +177,24 @@ def test_saving_jobs_write_where_asked(spark, tmp_path):
     assert summary["headline_kpis"] == 6
     assert os.path.isdir(tmp_path / "dash" / "reports" / "kpi_table")
     assert os.path.isdir(tmp_path / "dash" / "dashboard" / "chart_series")
+
+
+def test_staged_and_unstaged_runs_save_the_same_reports(spark, tmp_path):
+    from tillroll.sources.workspace import shared_root
+
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{table_set('odd')}/invoice_lines.parquet")
+    root = shared_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+
+    def stages():
+        return {d for d in os.listdir(local_root) if d.startswith("typed-lines-")}
+
+    before = stages()
+    run_reports(spark, raw, str(tmp_path / "staged"), stage="table").collect()
+    assert stages() == before
+    run_reports(spark, raw, str(tmp_path / "auto")).collect()
+    for name in REPORT_NAMES:
+        cols = ["a", "b", "c", "d"]
+        staged = read_report_text(spark, str(tmp_path / "staged" / name), cols).collect()
+        auto = read_report_text(spark, str(tmp_path / "auto" / name), cols).collect()
+        assert staged == auto, name

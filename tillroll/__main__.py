@@ -36,7 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--output", required=True, help="folder for the saved reports")
     r.add_argument("--top", type=int, default=10, help="size of the rankings")
     r.add_argument("--parquet", action="store_true", help="the input is Parquet with the raw columns")
-    r.add_argument("--stage", choices=["table", "none"], default="table", help="stage typed lines once (default)")
+    r.add_argument(
+        "--stage", choices=["auto", "table", "none"], default="auto", help="stage typed lines once (auto: large inputs)"
+    )
 
     d = jobs.add_parser("dashboard", help="build dashboard panels from saved reports")
     d.add_argument("--reports", required=True)

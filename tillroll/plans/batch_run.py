@@ -1,13 +1,13 @@
 """The batch report run: raw lines in, the KPI table and eight reports out.
 
-By default the raw lines are typed once and the columns the reports need are
-written as a Parquet table in the session's shared checkpoint folder. That
+For a large source the raw lines are typed once and the columns the reports
+need are written as a Parquet table in the session's shared checkpoint folder. That
 cuts the lineage: the nine outputs then scan a narrow, already typed table
 (column pruning and filter pushdown apply), the raw source is read and parsed
 once instead of nine times, and a lost executor never forces a re-read of the
-source. The staged table is removed when the run ends. ``stage="none"``
-recomputes from the source for each output instead, which is cheaper only
-when the input is small. Every output is rewritten on each run, header-only
+source. The staged table is removed when the run ends. A small source (under
+1 GiB by Spark's estimate) is instead re-read for each output, which is
+cheaper than writing the stage; ``stage`` forces either way. Every output is rewritten on each run, header-only
 when empty, as one headed CSV named by the report.
 """
 
@@ -122,21 +122,35 @@ def saved_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return out
 
 
+# Below this estimated source size, re-reading the source for each output is
+# cheaper than writing a staged table (measured: a 5 MB source ran its nine
+# outputs in about 10 s unstaged against 12-14 s staged).
+STAGE_MIN_BYTES = 1 << 30
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a DataFrame (file sizes for a file scan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
-def staged_typed_lines(spark: SparkSession, raw: DataFrame, stage: str = "table") -> Iterator[DataFrame]:
+def staged_typed_lines(spark: SparkSession, raw: DataFrame, stage: str = "auto") -> Iterator[DataFrame]:
     """Typed lines (the columns the reports read) for the duration of a ``with`` block.
 
     ``stage="table"`` types the raw lines once into a Parquet table under the
     shared checkpoint folder and yields a scan of it, which cuts the lineage;
     the table is removed when the block ends. ``stage="none"`` yields the lazy
-    typing of ``raw`` itself.
+    typing of ``raw`` itself. ``stage="auto"`` stages when Spark estimates the
+    source at ``STAGE_MIN_BYTES`` or more.
     """
     typed = enrich_lines(raw).select(*_STAGED_COLUMNS)
+    if stage == "auto":
+        stage = "table" if estimated_bytes(raw) >= STAGE_MIN_BYTES else "none"
     if stage == "none":
         yield typed
         return
     if stage != "table":
-        raise ValueError(f"stage must be 'table' or 'none', not {stage!r}")
+        raise ValueError(f"stage must be 'auto', 'table' or 'none', not {stage!r}")
     staged = fresh_dir(spark, "typed-lines")
     typed.write.parquet(staged)
     try:
@@ -150,15 +164,16 @@ def run_reports(
     raw: DataFrame,
     output_dir: str,
     top: int = DEFAULT_TOP,
-    stage: str = "table",
+    stage: str = "auto",
     concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Compute and save the KPI table and the eight reports; return their row counts.
 
     ``raw`` holds the eight raw columns (see ``read_lines``). Only the
     rankings are cut, at ``top``; the calendar reports keep every group.
-    ``stage`` is ``"table"`` (type once into a staged Parquet table) or
-    ``"none"`` (type from the source for each output). ``concurrent_jobs``
+    ``stage`` is ``"table"`` (type once into a staged Parquet table),
+    ``"none"`` (type from the source for each output) or ``"auto"`` (stage a
+    source of ``STAGE_MIN_BYTES`` or more). ``concurrent_jobs``
     outputs are computed at a time.
     """
     with staged_typed_lines(spark, raw, stage) as typed:

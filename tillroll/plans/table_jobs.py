@@ -235,9 +235,10 @@ def cancellations_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_totals_check(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each revenue breakdown adds up to the revenue KPI.
 
-    The check re-runs the four breakdowns and the KPI, so the raw lines are
-    typed once into a staged table first; the four-row result is saved (to
-    ``output_dir`` or a fresh folder) before the staged table is removed.
+    The check re-runs the four breakdowns and the KPI, so a large source is
+    typed once into a staged table first (see ``staged_typed_lines``); the
+    four-row result is saved (to ``output_dir`` or a fresh folder) before the
+    staged table is removed.
     """
     path = f"{_folder(spark, output_dir, 'checks')}/report_totals_check"
     with staged_typed_lines(spark, raw_lines(spark, tables_dir)) as typed:
