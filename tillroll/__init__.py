@@ -18,6 +18,8 @@ Sub-packages:
 - ``streaming``  Structured Streaming jobs over a landing folder.
 - ``plans``      End-to-end jobs: the batch report run, the dashboard build and
                  table-folder jobs.
+
+The production jobs also run from the command line: ``python -m tillroll --help``.
 """
 
 from tillroll.schema import HOME_COUNTRY, RAW_COLUMNS, RAW_SCHEMA, TYPED_COLUMNS
