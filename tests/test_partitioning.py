@@ -37,3 +37,15 @@ def test_same_rows_on_any_partitioning(raw, name):
     if name in UNORDERED:
         results = [sorted(r, key=str) for r in results]
     assert results[0] == results[1]
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.01"])
+def test_estimated_orders_stay_close_to_the_exact_count(spark, name):
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{table_set(name)}/invoice_lines.parquet")
+    sales = cleaning.valid_sales(cleaning.enrich_lines(raw))
+    exact = {r.country: (r.revenue, r.orders) for r in reports.revenue_by_country_all(sales).collect()}
+    estimated = {r.country: r for r in reports.approx_orders_by_country(sales).collect()}
+    assert set(exact) == set(estimated)
+    for country, (revenue, orders) in exact.items():
+        assert estimated[country].revenue == revenue
+        assert abs(estimated[country].orders - orders) <= 0.15 * orders

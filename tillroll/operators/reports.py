@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.counting import approx_distinct
 from tillroll.functions.lines import iso_weekday_of_name, utc_sale_date
 from tillroll.functions.money import money_or_zero, money_sum, rounded_ratio
 from tillroll.operators.cleaning import TYPED_LINES_CTE, valid_sale
@@ -202,14 +203,15 @@ def export_markets(sales: DataFrame, n: int | None = DEFAULT_TOP, home: str = HO
 
 
 def approx_orders_by_country(sales: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """Per-country revenue and units with a HyperLogLog++ estimate of orders.
+    """Per-country revenue and units with a sketch estimate of orders.
 
     This is the batch form of the streaming country totals: exact distinct
-    counts cannot be kept as streaming state, the fixed-size sketch can.
+    counts cannot be kept as streaming state, the fixed-size sketch can (see
+    ``functions.counting``).
     """
     return sales.groupBy("country").agg(
         _revenue(),
-        F.approx_count_distinct("invoice_no", rsd).alias("orders"),
+        approx_distinct("invoice_no", rsd).alias("orders"),
         _units(),
     )
 
