@@ -90,3 +90,13 @@ def test_product_labels_match_python_words(spark):
     for r in df.select("d", product_label("d").alias("l")).collect():
         want = " ".join(w[:1].upper() + w[1:].lower() for w in (r.d or "").split())[:34]
         assert r.l == want, repr(r.d)
+
+
+def test_approximate_distinct_counts_are_exact_for_small_groups(spark):
+    from tillroll.functions.counting import approx_distinct, sketch_precision
+
+    assert sketch_precision(0.05) == 9
+    rows = [(g, f"inv{RNG.randint(0, 10**9)}") for g in range(300) for _ in range(RNG.randint(1, 12))]
+    df = spark.createDataFrame(rows, "g int, v string")
+    got = df.groupBy("g").agg(F.count_distinct("v").alias("exact"), approx_distinct("v").alias("est")).collect()
+    assert all(r.exact == r.est for r in got)
