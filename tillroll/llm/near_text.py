@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -38,6 +38,8 @@ DEEPER = 6
 REACH, NEIGHBOURS = 32, 2
 #: The orders whose links are joined before the others are searched.
 FIRST_ORDERS = 4
+#: Bits of the map that tells the documents in candidate pairs from the others.
+SLOTS = 1 << 25
 
 VALUES = ORDERS * DEPTH
 _FACTORS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -124,11 +126,31 @@ def _neighbours(least_same: int):
     return run
 
 
-def _sets(size: int):
+def _slot(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS)) + 1
+
+
+def _marked_slots(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the slots of all ids, built in the tasks."""
+    slot = _slot("doc_id")
+    parts = ids.groupBy(F.bitmap_bucket_number(slot)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)))
+    marked = np.zeros((SLOTS // 8 // 4096, 4096), np.uint8)
+    for bucket, bits in parts.collect():
+        marked[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return marked.ravel()
+
+
+def _sets(size: int, marked: np.ndarray):
+    """Shingle sets of the documents whose slot is marked: all that are wanted, and few others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1), size)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+            slot = batch.column("slot").to_numpy() - 1
+            batch = batch.filter(pa.array((marked[slot >> 3] >> (slot & 7) & 1).astype(bool)))
+            sets = [s.tobytes() for s in shingle_sets(batch.column("text"), size)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(sets, pa.binary())], ["doc_id", "shingles"]
+            )
 
     return run
 
@@ -192,12 +214,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
         .agg(F.min("forest_order").alias("forest_order")),
         "candidates",
     )
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    marked = _marked_slots(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")))
     sets = staged(
         docs.select(F.col("doc_id").cast("long"), "text")
-        .join(wanted, "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
-        .mapInArrow(_sets(shingle_words), "doc_id long, shingles binary"),
+        .select("doc_id", "text", _slot("doc_id").alias("slot"))
+        .mapInArrow(_sets(shingle_words, marked), "doc_id long, shingles binary"),
         "shingles",
     )
     first = staged(_links(candidates.where(F.col("forest_order") < FIRST_ORDERS).select("a", "b"), sets, percent), "links")
