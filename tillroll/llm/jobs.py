@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    backoff_scores,
     line_quality,
     mixing,
     near_text,
@@ -98,6 +99,11 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a language model of the whole corpus predicts every document."""
+    return backoff_scores.backoff_scores(_table(spark, folder, "documents"))
+
+
 def group_near_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_text.near_duplicates(_table(spark, folder, "documents"))
