@@ -266,3 +266,8 @@ def test_display_rfm_shows_a_missing_recency_as_empty(spark):
     sales = cleaning.valid_sales(typed_of(spark, rows))
     got = [tuple(r) for r in presentation.display_customer_rfm(reports.customer_rfm(sales)).collect()]
     assert got == [(1, "7", "", "1", f"£{NNBSP}2{NNBSP}500"), (2, "8", "0", "1", f"£{NNBSP}2")]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", " ", "\u2028"])
+def test_a_date_with_anything_after_it_is_no_date(spark, end):
+    assert typed_of(spark, [line(date="2023-06-07 09:05:00" + end)]).first().invoice_ts is None

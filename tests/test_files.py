@@ -10,12 +10,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_set
+from table_checks import table_set
 from tillroll.operators import cleaning, measures, presentation, reports
 from tillroll.plans.batch_run import REPORT_NAMES, run_reports
 from tillroll.plans.dashboard import PANEL_NAMES, build_dashboard, save_dashboard
 from tillroll.schema import CSV_HEADER, RAW_SCHEMA
-from tillroll.sources.csv_lines import land_lines, normalise_sheet_rows, read_lines, write_lines
+from tillroll.sources.csv_lines import land_lines, normalise_sheet_rows, read_lines, read_written_lines, write_lines
 from tillroll.sources.report_files import read_report, read_report_text, write_report
 
 D = Decimal
@@ -32,47 +32,47 @@ def test_read_lines_parses_quotes_short_rows_and_bad_numbers(spark, tmp_path):
         tmp_path / "a.csv",
         [
             CSV_HEADER,
-            '536365,85123A,"FRAME 7"" SINGLE, BIG",6,2010-12-01 08:26:00,2.55,17850,United Kingdom',
-            "536366, 22633 ,HAND WARMER,2,2010-12-02 09:00:00,1.85,17851.0,France",
+            '800201,F110,"FRAME 7"" SINGLE, BIG",5,2023-05-02 12:30:00,4.15,411,United Kingdom',
+            "800202, M220 ,GLASS MUG,8,2023-05-03 16:20:00,2.35,412.0,Norway",
             "",
-            "536367,22634,MUG,12a,2010-12-02 09:00:00,,,",
-            "536368,22635,SHORT,1,2010-12-02 09:00:00",
-            "536369,22636,LONG,1,2010-12-02 09:00:00,1.0,5,Spain,extra,fields",
+            "800203,M221,MUG,12a,2023-05-03 16:20:00,,,",
+            "800204,M222,SHORT,1,2023-05-03 16:20:00",
+            "800205,M223,LONG,1,2023-05-03 16:20:00,1.0,5,Spain,extra,fields",
         ],
     )
     write_text(tmp_path / "b.csv", [CSV_HEADER, "1,2,3,4,5,6.5,7,8"])
     rows = sorted(read_lines(spark, str(tmp_path)).collect(), key=lambda r: r.invoice_no)
     assert [tuple(r) for r in rows] == [
         ("1", "2", "3", 4, "5", 6.5, 7, "8"),
-        ("536365", "85123A", 'FRAME 7" SINGLE, BIG', 6, "2010-12-01 08:26:00", 2.55, 17850, "United Kingdom"),
-        ("536366", " 22633 ", "HAND WARMER", 2, "2010-12-02 09:00:00", 1.85, None, "France"),
-        ("536367", "22634", "MUG", None, "2010-12-02 09:00:00", None, None, None),
-        ("536368", "22635", "SHORT", 1, "2010-12-02 09:00:00", None, None, None),
-        ("536369", "22636", "LONG", 1, "2010-12-02 09:00:00", 1.0, 5, "Spain"),
+        ("800201", "F110", 'FRAME 7" SINGLE, BIG', 5, "2023-05-02 12:30:00", 4.15, 411, "United Kingdom"),
+        ("800202", " M220 ", "GLASS MUG", 8, "2023-05-03 16:20:00", 2.35, None, "Norway"),
+        ("800203", "M221", "MUG", None, "2023-05-03 16:20:00", None, None, None),
+        ("800204", "M222", "SHORT", 1, "2023-05-03 16:20:00", None, None, None),
+        ("800205", "M223", "LONG", 1, "2023-05-03 16:20:00", 1.0, 5, "Spain"),
     ]
 
 
 def test_lines_survive_a_csv_round_trip(spark, tmp_path):
     rows = [
-        ("1", " 85123A", 'SAY "HI", THEN LEAVE', 6, "2010-12-01 08:26:00", 2.55, 17850, " United Kingdom "),
+        ("1", " W410", 'SAY "HI", THEN LEAVE', 6, "2023-06-01 07:05:00", 5.65, 431, " United Kingdom "),
         ("C2", "   ", "\tTAB ", -1, "n/a", 0.0, None, None),
         (None, None, None, None, None, None, None, None),
     ]
     df = spark.createDataFrame(rows, RAW_SCHEMA)
     write_lines(df, str(tmp_path / "out"))
     write_lines(df.limit(1), str(tmp_path / "out"))
-    assert sorted(read_lines(spark, str(tmp_path / "out")).collect(), key=str) == sorted(df.limit(1).collect(), key=str)
+    assert sorted(read_written_lines(spark, str(tmp_path / "out")).collect(), key=str) == sorted(df.limit(1).collect(), key=str)
     write_lines(df, str(tmp_path / "out"))
-    assert sorted(read_lines(spark, str(tmp_path / "out")).collect(), key=str) == sorted(df.collect(), key=str)
+    assert sorted(read_written_lines(spark, str(tmp_path / "out")).collect(), key=str) == sorted(df.collect(), key=str)
 
 
 def test_land_lines_normalises_spreadsheet_rows(spark, tmp_path):
     # Spreadsheet rows made up for the test: an empty text, a NaN customer, a fraction of a second.
     sheet = spark.createDataFrame(
         [
-            (1, "536365", "85123A", "WHITE HEART ", 6, datetime(2010, 12, 1, 8, 26, 0, 999000), 2.55, 17850.0, "UK"),
-            (2, "", " 71053", "LANTERN", 2, None, 3.39, float("nan"), ""),
-            (3, "536365", "85123A", "WHITE HEART ", 6, datetime(2010, 12, 1, 8, 26, 0), 2.55, None, "UK"),
+            (1, "800301", "W410", "TIN BOX ", 6, datetime(2023, 6, 1, 7, 5, 0, 999000), 5.65, 431.0, "UK"),
+            (2, "", " W411", "CANDLE", 2, None, 1.15, float("nan"), ""),
+            (3, "800301", "W410", "TIN BOX ", 6, datetime(2023, 6, 1, 7, 5, 0), 5.65, None, "UK"),
         ],
         "sheet_row long, invoice_no string, stock_code string, description string, quantity long, "
         "invoice_date timestamp, unit_price double, customer_id double, country string",
@@ -82,9 +82,9 @@ def test_land_lines_normalises_spreadsheet_rows(spark, tmp_path):
     assert got == want
     assert sorted((tuple(r) for r in got), key=str) == sorted(
         [
-            ("536365", "85123A", "WHITE HEART ", 6, "2010-12-01 08:26:00", 2.55, 17850, "UK"),
-            (None, " 71053", "LANTERN", 2, None, 3.39, None, None),
-            ("536365", "85123A", "WHITE HEART ", 6, "2010-12-01 08:26:00", 2.55, None, "UK"),
+            ("800301", "W410", "TIN BOX ", 6, "2023-06-01 07:05:00", 5.65, 431, "UK"),
+            (None, " W411", "CANDLE", 2, None, 1.15, None, None),
+            ("800301", "W410", "TIN BOX ", 6, "2023-06-01 07:05:00", 5.65, None, "UK"),
         ],
         key=str,
     )
@@ -92,7 +92,7 @@ def test_land_lines_normalises_spreadsheet_rows(spark, tmp_path):
 
 def test_write_report_keeps_order_scale_and_overwrites(spark, tmp_path):
     df = spark.createDataFrame(
-        [(None, D("3.70"), 2, 14), ("2010-12", D("1234.50"), 10, 3)],
+        [(None, D("3.70"), 2, 14), ("2023-06", D("1234.50"), 10, 3)],
         "year_month string, revenue decimal(38,2), orders long, quantity long",
     )
     folder = str(tmp_path / "reports")
@@ -103,7 +103,7 @@ def test_write_report_keeps_order_scale_and_overwrites(spark, tmp_path):
         assert list(csv.reader(fh)) == [
             ["year_month", "revenue", "orders", "quantity"],
             ["", "3.70", "2", "14"],
-            ["2010-12", "1234.50", "10", "3"],
+            ["2023-06", "1234.50", "10", "3"],
         ]
     write_report(df.limit(0), folder, "revenue_by_month")
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
@@ -179,22 +179,43 @@ def test_saving_jobs_write_where_asked(spark, tmp_path):
     assert os.path.isdir(tmp_path / "dash" / "dashboard" / "chart_series")
 
 
-def test_staged_and_unstaged_runs_save_the_same_reports(spark, tmp_path):
+def test_a_run_reads_the_source_once_and_leaves_no_stage(spark, tmp_path):
     from tillroll.sources.workspace import shared_root
 
     raw = spark.read.schema(RAW_SCHEMA).parquet(f"{table_set('odd')}/invoice_lines.parquet")
-    root = shared_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-
-    def stages():
-        return {d for d in os.listdir(local_root) if d.startswith("typed-lines-")}
-
-    before = stages()
-    run_reports(spark, raw, str(tmp_path / "staged"), stage="table").collect()
-    assert stages() == before
-    run_reports(spark, raw, str(tmp_path / "auto")).collect()
-    for name in REPORT_NAMES:
-        cols = ["a", "b", "c", "d"]
-        staged = read_report_text(spark, str(tmp_path / "staged" / name), cols).collect()
-        auto = read_report_text(spark, str(tmp_path / "auto" / name), cols).collect()
-        assert staged == auto, name
+    root = shared_root(spark).removeprefix("file:")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    run_reports(spark, raw.mapInArrow(counted, RAW_SCHEMA), str(tmp_path / "out")).collect()
+    assert reads.value == raw.count()
+    assert not [d for d in os.listdir(root) if d.startswith("typed-lines-")]
+
+
+def test_landed_texts_keep_line_breaks_and_times_in_any_zone(spark, tmp_path):
+    # Texts made up for the test; 02:30 on that day doesn't exist in New York.
+    texts = ["line\nbreak", "carriage\rreturn", 'a "quote",\r\nand a comma']
+    when = datetime(2023, 3, 12, 2, 30)
+    schema = (
+        "sheet_row long, invoice_no string, stock_code string, description string, quantity long, "
+        "invoice_date timestamp_ntz, unit_price double, customer_id double, country string"
+    )
+    sheet = spark.createDataFrame([(i, "1", "A", t, 1, when, 1.0, 1.0, "UK") for i, t in enumerate(texts)], schema)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = land_lines(spark, sheet, str(tmp_path / "landed")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted((r.description, r.invoice_date) for r in got) == sorted((t, "2023-03-12 02:30:00") for t in texts)
+
+
+def test_quoted_empty_fields(spark, tmp_path):
+    write_text(tmp_path / "a.csv", [CSV_HEADER, '1,A,"",1,,1.0,1,UK'])
+    assert read_lines(spark, str(tmp_path)).first().description is None
+    lines = read_written_lines(spark, str(tmp_path)).first()
+    assert (lines.description, lines.invoice_date) == ("", None)

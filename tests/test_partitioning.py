@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import table_set
+from table_checks import table_set
 from tillroll.operators import cleaning, measures, presentation, reports
 from tillroll.schema import RAW_SCHEMA
 

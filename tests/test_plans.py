@@ -11,7 +11,7 @@ import re
 
 import pytest
 
-from conftest import table_set
+from table_checks import table_set
 from tillroll.plans import table_jobs as jobs
 
 JOBS = [

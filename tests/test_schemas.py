@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import table_set
+from table_checks import table_set
 from tillroll.plans import table_jobs as jobs
 
 # Output columns of each job as "name type" pairs, in order.
 SCHEMAS = {
+    "bought_together": "stock_code_a string, stock_code_b string, orders_both bigint, orders_a bigint, orders_b bigint, lift double",
+    "cohort_retention": "cohort_month string, months_since int, customers bigint, revenue decimal(38,2), retention_pct decimal(38,2)",
+    "order_intervals_by_customer": "customer_id int, orders bigint, median_gap_days double, longest_gap_days int",
+    "product_rfm": "stock_code string, recency_days int, frequency bigint, monetary decimal(38,2)",
+    "trace_cancellations": "invoice_no string, stock_code string, customer_id int, invoice_ts timestamp, quantity int, last_sale_ts timestamp, days_since_sale int, units_bought bigint",
     "approx_orders_by_country": "country string, revenue decimal(38,2), orders bigint, quantity bigint",
     "calendar_columns": "invoice_ts timestamp, year int, month int, year_month string, day_of_week string, hour int",
     "cancellations_by_product": "stock_code string, cancelled_lines bigint, cancelled_units bigint, cancelled_value decimal(38,2), sold_units bigint, cancelled_unit_pct decimal(38,2)",

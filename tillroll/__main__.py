@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from tillroll.plans.batch_run import run_reports
 from tillroll.plans.dashboard import save_dashboard
 from tillroll.schema import HOME_COUNTRY, RAW_SCHEMA
-from tillroll.sources.csv_lines import land_lines, read_lines
+from tillroll.sources.csv_lines import land_lines, read_lines, read_written_lines
 from tillroll.streaming.country_totals import DEFAULT_STATE_PARTITIONS, start_country_totals
 
 
@@ -35,10 +35,8 @@ def _parser() -> argparse.ArgumentParser:
     r.add_argument("--input", required=True, help="raw lines: CSV files/folder, or Parquet with --parquet")
     r.add_argument("--output", required=True, help="folder for the saved reports")
     r.add_argument("--top", type=int, default=10, help="size of the rankings")
+    r.add_argument("--landed", action="store_true", help="the input was stored by the land job")
     r.add_argument("--parquet", action="store_true", help="the input is Parquet with the raw columns")
-    r.add_argument(
-        "--stage", choices=["auto", "table", "none"], default="auto", help="stage typed lines once (auto: large inputs)"
-    )
 
     d = jobs.add_parser("dashboard", help="build dashboard panels from saved reports")
     d.add_argument("--reports", required=True)
@@ -64,8 +62,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if args.job == "reports":
-        raw = spark.read.schema(RAW_SCHEMA).parquet(args.input) if args.parquet else read_lines(spark, args.input)
-        run_reports(spark, raw, args.output, args.top, args.stage).show(truncate=False)
+        read = read_written_lines if args.landed else read_lines
+        raw = spark.read.schema(RAW_SCHEMA).parquet(args.input) if args.parquet else read(spark, args.input)
+        run_reports(spark, raw, args.output, args.top).show(truncate=False)
     elif args.job == "dashboard":
         save_dashboard(spark, args.reports, args.output, args.home).show(truncate=False)
     elif args.job == "land":

@@ -28,15 +28,15 @@ def money_or_zero(c: Column) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column, scale: int = 1) -> Column:
     """``scale * numerator / denominator`` rounded half-up (away from zero) to 2 places.
 
-    ``numerator`` must hold at most 2 decimals (pennies or counts). The result
+    Both must hold at most 2 decimals (pennies or counts). The result
     is ``decimal(38,2)`` and is 0 when the denominator is 0 or null.
 
-    Worked in hundredths: with ``n = 100 * scale * numerator`` as an integer and
-    ``d`` the denominator, ``(2|n| + d) div (2d)`` is ``|n| / d`` rounded half-up,
+    Worked in integers: with ``n = 10000 * scale * numerator`` and
+    ``d = 100 * denominator``, ``(2|n| + d) div (2d)`` is ``|n| / d`` rounded half-up,
     and integral division (``div``) computes it exactly.
     """
-    hundredths = (numerator.cast(MONEY_DECIMAL) * F.lit(100 * scale)).cast("decimal(38,0)")
-    den = denominator.cast("decimal(38,0)")
+    hundredths = (numerator.cast(MONEY_DECIMAL) * F.lit(10_000 * scale)).cast("decimal(38,0)")
+    den = (denominator.cast(MONEY_DECIMAL) * F.lit(100)).cast("decimal(38,0)")
     doubled = (F.abs(hundredths) * F.lit(2) + den).cast("decimal(38,0)")
     whole = F.call_function("div", doubled, den * F.lit(2))
     signed = F.when(hundredths < 0, -whole).otherwise(whole)

@@ -141,8 +141,8 @@ def home_market_share(sales: DataFrame, home: str = HOME_COUNTRY) -> DataFrame:
 
 
 def ratio_sql(num: str, den: str, scale: int = 1) -> str:
-    n = f"CAST({num} * {100 * scale} AS HUGEINT)"
-    d = f"CAST({den} AS HUGEINT)"
+    n = f"CAST({num} * {10_000 * scale} AS HUGEINT)"
+    d = f"CAST({den} * 100 AS HUGEINT)"
     return (
         f"CAST(CASE WHEN coalesce({d}, 0) = 0 THEN 0 "
         f"ELSE sign({n}) * ((2 * abs({n}) + {d}) // (2 * {d})) END AS DECIMAL(38,0)) * 0.01"

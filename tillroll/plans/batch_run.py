@@ -1,14 +1,12 @@
 """The batch report run: raw lines in, the KPI table and eight reports out.
 
-For a large source the raw lines are typed once and the columns the reports
-need are written as a Parquet table in the session's shared checkpoint folder. That
-cuts the lineage: the nine outputs then scan a narrow, already typed table
-(column pruning and filter pushdown apply), the raw source is read and parsed
-once instead of nine times, and a lost executor never forces a re-read of the
-source. The staged table is removed when the run ends. A small source (under
-1 GiB by Spark's estimate) is instead re-read for each output, which is
-cheaper than writing the stage; ``stage`` forces either way. Every output is rewritten on each run, header-only
-when empty, as one headed CSV named by the report.
+The raw lines are typed once, and valid sales are told from the other lines
+once. The columns that the reports need are written as a Parquet table in the
+session's shared checkpoint folder, sales apart from the rest. That cuts the
+lineage: the nine outputs scan a narrow table that is already typed, those over
+sales read nothing else, and a lost executor never forces a re-read of the
+source. The table is removed when the run ends. Every output is rewritten on
+each run, header-only when empty, as one headed CSV named by the report.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import enrich_lines, valid_sales
+from tillroll.operators.cleaning import enrich_lines, valid_sale
 from tillroll.operators.measures import kpis
 from tillroll.operators.presentation import kpi_table
 from tillroll.operators.reports import (
@@ -81,9 +79,8 @@ _STAGED_COLUMNS = [
 ]
 
 
-def build_reports(typed: DataFrame, top: int = DEFAULT_TOP) -> dict[str, DataFrame]:
-    """The nine outputs of a run, lazily, keyed by report name."""
-    sales = valid_sales(typed)
+def build_reports(typed: DataFrame, sales: DataFrame, top: int = DEFAULT_TOP) -> dict[str, DataFrame]:
+    """The nine outputs of a run over typed lines and their valid sales, lazily, keyed by report name."""
     return {
         "kpi_table": kpi_table(kpis(typed)),
         "revenue_by_month": revenue_by_month(sales),
@@ -122,41 +119,23 @@ def saved_row_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return out
 
 
-# Below this estimated source size, re-reading the source for each output is
-# cheaper than writing a staged table (measured: a 5 MB source ran its nine
-# outputs in about 10 s unstaged against 12-14 s staged).
-STAGE_MIN_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (file sizes for a file scan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 @contextmanager
-def staged_typed_lines(spark: SparkSession, raw: DataFrame, stage: str = "auto") -> Iterator[DataFrame]:
-    """Typed lines (the columns the reports read) for the duration of a ``with`` block.
-
-    ``stage="table"`` types the raw lines once into a Parquet table under the
-    shared checkpoint folder and yields a scan of it, which cuts the lineage;
-    the table is removed when the block ends. ``stage="none"`` yields the lazy
-    typing of ``raw`` itself. ``stage="auto"`` stages when Spark estimates the
-    source at ``STAGE_MIN_BYTES`` or more.
+def staged_typed_lines(spark: SparkSession, raw: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Typed lines, and the valid sales among them, for the duration of a ``with`` block.
+
+    Both are scans of one Parquet table under the shared checkpoint folder, with
+    the columns that the reports read. It is written when the block begins, in
+    one pass over ``raw``, and removed when the block ends.
     """
-    typed = enrich_lines(raw).select(*_STAGED_COLUMNS)
-    if stage == "auto":
-        stage = "table" if estimated_bytes(raw) >= STAGE_MIN_BYTES else "none"
-    if stage == "none":
-        yield typed
-        return
-    if stage != "table":
-        raise ValueError(f"stage must be 'auto', 'table' or 'none', not {stage!r}")
-    staged = fresh_dir(spark, "typed-lines")
-    typed.write.parquet(staged)
+    folder = fresh_dir(spark, "typed-lines")
+    typed = enrich_lines(raw).select(*_STAGED_COLUMNS, F.coalesce(valid_sale(), F.lit(False)).alias("is_sale"))
+    schema = typed.schema
+    typed.write.partitionBy("is_sale").parquet(folder)
     try:
-        yield spark.read.parquet(staged)
+        lines = spark.read.schema(schema).parquet(folder)
+        yield lines.drop("is_sale"), lines.where("is_sale").drop("is_sale")
     finally:
-        remove_dir(spark, staged)
+        remove_dir(spark, folder)
 
 
 def run_reports(
@@ -164,18 +143,14 @@ def run_reports(
     raw: DataFrame,
     output_dir: str,
     top: int = DEFAULT_TOP,
-    stage: str = "auto",
     concurrent_jobs: int = 4,
 ) -> DataFrame:
     """Compute and save the KPI table and the eight reports; return their row counts.
 
     ``raw`` holds the eight raw columns (see ``read_lines``). Only the
     rankings are cut, at ``top``; the calendar reports keep every group.
-    ``stage`` is ``"table"`` (type once into a staged Parquet table),
-    ``"none"`` (type from the source for each output) or ``"auto"`` (stage a
-    source of ``STAGE_MIN_BYTES`` or more). ``concurrent_jobs``
-    outputs are computed at a time.
+    ``concurrent_jobs`` outputs are computed at a time.
     """
-    with staged_typed_lines(spark, raw, stage) as typed:
-        save_all(build_reports(typed, top), output_dir, concurrent_jobs)
+    with staged_typed_lines(spark, raw) as (typed, sales):
+        save_all(build_reports(typed, sales, top), output_dir, concurrent_jobs)
     return saved_row_counts(spark, output_dir)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, measures, presentation, reports
+from tillroll.operators import behaviour, cleaning, measures, presentation, reports
 from tillroll.plans.batch_run import run_reports, staged_typed_lines
 from tillroll.plans.dashboard import save_dashboard
 from tillroll.schema import HOME_COUNTRY, RAW_SCHEMA
@@ -232,17 +232,42 @@ def cancellations_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.cancellations_by_product(typed_lines(spark, tables_dir))
 
 
+def product_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and revenue of every stock code."""
+    return behaviour.product_rfm(sales(spark, tables_dir))
+
+
+def order_intervals_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How regularly each known customer orders."""
+    return behaviour.order_intervals_by_customer(sales(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returning customers and their revenue by month of the first purchase."""
+    return behaviour.cohort_retention(sales(spark, tables_dir))
+
+
+def trace_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled lines with the purchases that came before them."""
+    return behaviour.trace_cancellations(typed_lines(spark, tables_dir))
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products that are often on the same order."""
+    return behaviour.bought_together(sales(spark, tables_dir))
+
+
 def report_totals_check(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each revenue breakdown adds up to the revenue KPI.
 
-    The check re-runs the four breakdowns and the KPI, so a large source is
+    The check re-runs the four breakdowns and the KPI, so the lines are
     typed once into a staged table first (see ``staged_typed_lines``); the
     four-row result is saved (to ``output_dir`` or a fresh folder) before the
     staged table is removed.
     """
     path = f"{_folder(spark, output_dir, 'checks')}/report_totals_check"
-    with staged_typed_lines(spark, raw_lines(spark, tables_dir)) as typed:
-        check = reports.report_totals_check(typed, cleaning.valid_sales(typed))
+    with staged_typed_lines(spark, raw_lines(spark, tables_dir)) as (typed, sales_lines):
+        check = reports.report_totals_check(typed, sales_lines)
         check.coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -46,7 +46,7 @@ TYPED_COLUMNS = RAW_COLUMNS + [
 
 # Invoice dates are text in this exact layout, read as UTC.
 DATE_PATTERN = "yyyy-MM-dd HH:mm:ss"
-DATE_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DATE_TEXT_REGEX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 # Prefix of an invoice number that marks a cancellation (case-sensitive).
 CANCELLATION_PREFIX = "C"
@@ -58,22 +58,22 @@ MONEY_DECIMAL = "decimal(38,2)"
 # The home market, excluded from the export-markets chart.
 HOME_COUNTRY = "United Kingdom"
 
-# CSV options shared by batch reads, stream reads and writes. A doubled quote
-# inside a quoted field stands for one quote; text keeps its spaces. An
-# unquoted empty field is null while a quoted empty field ("") is the empty
-# string, which is how the writer stores the two: Spark's default null marker
-# is the empty text itself, which would turn both into null, so the reader's
-# null marker is set to NUL, a character that text files do not carry.
+# CSV options of source files. A doubled quote inside a quoted field stands for
+# one quote, and text keeps its spaces. An empty field is null, quoted or not.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\u0000",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Files that this library wrote, and files that land for the stream, tell a quoted
+# empty field (the empty string) from an unquoted one (null). Spark's null marker
+# is the empty text, which would turn both into null, so it is set to NUL, a
+# character that text files do not carry.
+CSV_EXACT_READ_OPTIONS = CSV_READ_OPTIONS | {"nullValue": "\u0000"}
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.schema import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
+from tillroll.schema import CSV_EXACT_READ_OPTIONS, CSV_WRITE_OPTIONS
 
 
 def as_text(report: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def read_report_text(spark: SparkSession, path: str, columns: Sequence[str]) ->
     """
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     try:
-        return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+        return spark.read.options(**CSV_EXACT_READ_OPTIONS, multiLine="true").schema(schema).csv(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise
