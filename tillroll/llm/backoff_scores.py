@@ -30,7 +30,8 @@ from tillroll.llm.staging import staged
 
 BACKOFF = 0.4
 #: UTF-8 bytes of text whose pairs make up a partition, on average.
-PARTITION_BYTES = 32 << 20
+PARTITION_BYTES = 16 << 20
+SLICE_BYTES = 3 << 20
 
 #: Rows of a partition. Words to score: documents, how many words each has, and
 #: the words. Counts: no documents, the counts and the words. Scores: documents,
@@ -68,7 +69,7 @@ def _pairs(parts: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 ids = batch.column("doc_id").slice(at, len(texts)).to_numpy()
                 at += len(texts)
                 words, bounds = word_hashes(texts, lower=True)
