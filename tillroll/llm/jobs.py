@@ -76,7 +76,7 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as token ids, read it back, and return each document's place and checksum."""
     path = fresh_dir(spark, "tokens")
     token_files.write_tokens(_table(spark, folder, "documents"), path, _word_tokenizer())
-    return token_files.with_checksums(token_files.read_tokens(spark, path))
+    return token_files.read_tokens(spark, path, checksums=True)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,9 +75,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, de
     )
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, checksums: bool = False) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids`` of written files.
 
+    With ``checksums``, ``ids_crc32`` takes the place of the ids: the CRC-32 of
+    them as unsigned 32-bit little-endian integers.
+
     Columns that aren't selected aren't read, and a filter on ``doc_id`` skips
     row groups and pages.
     """
@@ -88,8 +91,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("n_tokens").alias("tokens"))
         .select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before"))
     )
+    if checksums:
+        rows = rows.mapInArrow(_checksums, "part int, doc_id long, start_in_part long, n_tokens long, ids_crc32 long")
     return rows.join(parts, "part").select(
-        "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"
+        "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", rows.columns[-1]
     )
 
 
@@ -99,11 +104,5 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends, values = ids.offsets.to_numpy(), np.asarray(ids.values).astype("<u4", copy=False)
         sums = [crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(c) for c in ("doc_id", "start", "n_tokens")), pa.array(sums, pa.int64())],
-            ["doc_id", "start", "n_tokens", "ids_crc32"],
+            [*batch.columns[:-1], pa.array(sums, pa.int64())], [*batch.schema.names[:-1], "ids_crc32"]
         )
-
-
-def with_checksums(tokens: DataFrame) -> DataFrame:
-    """The rows of ``read_tokens`` with ``ids_crc32`` in place of the ids, as unsigned 32-bit little-endian integers."""
-    return tokens.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
