@@ -56,7 +56,7 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
 
 def _dealt(ids: np.ndarray, doc: np.ndarray, words: np.ndarray, parts: int) -> Iterator[tuple]:
     """Words to score for each partition; a partition is that of the first word in a row of ``words``."""
-    part = (words.reshape(len(words), -1)[:, 0] % parts).astype(np.int64)
+    part = ((words if words.ndim == 1 else words[:, 0]) % parts).astype(np.int64)
     order = np.argsort(part * len(ids) + doc, kind="stable")
     ends = np.cumsum(np.bincount(part, minlength=parts))
     for number, some in enumerate(np.split(order, ends[:-1])):

@@ -53,7 +53,9 @@ def grow(sample: np.ndarray, levels: int, seed: int) -> Tree:
         for n in range(1 << level, 2 << level):
             values = along[node == n]
             if len(values):
-                low[n], middle[n], high[n] = np.quantile(values, [0.5 - OVERLAP / 2, 0.5, 0.5 + OVERLAP / 2])
+                quantiles = np.quantile(values, [0.5 - OVERLAP / 2, 0.5, 0.5 + OVERLAP / 2])
+                # Not on a vector itself: rounding must not send it to another side later.
+                low[n], middle[n], high[n] = quantiles + 1e-9
         node = 2 * node + (along >= middle[node])
     return directions, middle, low, high
 

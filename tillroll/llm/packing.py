@@ -3,7 +3,7 @@
 Sum-of-squares packing: a piece goes where the squared counts of open sequences
 with equal room left become smallest. That keeps the rooms varied, so that
 later pieces find one that they fill exactly. Pieces are placed from the
-longest to the shortest. Only documents longer than a sequence are cut.
+longest to the shortest, and a sequence is opened only where none has room. Only documents longer than a sequence are cut.
 
 Scale: texts are tokenized in one pass. Packing sees ids and lengths, unless the
 token ids are asked for, in groups of fixed size drawn by hash; a group leaves
@@ -43,8 +43,8 @@ def pack(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         change = 2 * (count[: size - length + 1] - count[length:]) + 2
         change[0] = 1 - 2 * count[length]
         change[count[length:] == 0] = np.iinfo(np.int64).max
-        # The last entry is a new sequence.
-        change[-1] = 2 * count[size - length] + 1 if length < size else 0
+        # The last entry is a new sequence, for where no open one has room.
+        change[-1] = np.iinfo(np.int64).max - 1
         room = length + int(change.argmin())
         if room == size:
             sequence[i], opened = opened, opened + 1
