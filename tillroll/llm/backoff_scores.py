@@ -32,6 +32,7 @@ BACKOFF = 0.4
 #: UTF-8 bytes of text whose pairs make up a partition, on average.
 PARTITION_BYTES = 16 << 20
 SLICE_BYTES = 3 << 20
+TURNS = 8
 
 #: Rows of a partition. Words to score: documents, how many words each has, and
 #: the words. Counts: no documents, the counts and the words. Scores: documents,
@@ -105,8 +106,13 @@ def _scores(part: int, ids: np.ndarray, doc: np.ndarray, logs: np.ndarray, backe
 def _by_pair(parts: int):
     def run(table: pa.Table) -> pa.Table:
         ids, doc, pairs = _to_score(table, 2)
-        both = _elsewhere(pairs[:, 0].astype(np.uint64) << np.uint64(32) | pairs[:, 1], doc, len(ids))
-        first = _elsewhere(pairs[:, 0], doc, len(ids))
+        both, first = np.zeros((2, len(pairs)), np.int32)
+        # A few first words at a time, so that sorting needs little memory.
+        turn = pairs[:, 0] // parts % TURNS
+        for some in (np.flatnonzero(turn == t) for t in range(TURNS)):
+            a, b = pairs[some].T
+            both[some] = _elsewhere(a.astype(np.uint64) << np.uint64(32) | b, doc[some], len(ids))
+            first[some] = _elsewhere(a, doc[some], len(ids))
         known = both > 0
         part = table["part"][0].as_py()
         words, counts = np.unique(pairs[:, 0], return_counts=True)
