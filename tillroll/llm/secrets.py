@@ -97,8 +97,10 @@ def labelled_samples(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     """
     spark = docs.sparkSession
     digest = F.sha2(F.col("id").cast("string"), 256)
+    # Most secrets use the wide alphabet, so most of the samples do.
+    wide = [F.base64(F.unhex(F.sha2(F.concat(F.col("id"), F.lit(salt)), 512))) for salt in "abcd"]
     drawn = spark.range(rows).select(
-        F.explode(F.array(digest, F.base64(F.unhex(digest)), F.upper(F.substring(digest, 1, 20)))).alias("token"),
+        F.explode(F.array(digest, F.upper(F.substring(digest, 1, 20)), *wide)).alias("token"),
         F.lit(True).alias("is_random"),
     )
     numbers = spark.range(rows).select(F.abs(F.xxhash64("id")).cast("string"), F.lit(False))
