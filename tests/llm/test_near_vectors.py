@@ -28,3 +28,15 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert np.mean([got[i].component_id == group[i] for i in range(len(unit))]) > 0.98
     assert all((got[1000 + i].n_links, got[1000 + i].kept) == (0, True) for i in range(len(odd)))
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
+
+
+def test_codes_miss_no_link():
+    random = np.random.default_rng(5)
+    some = random.standard_normal((200, 16))
+    vectors = np.vstack([some, some + 0.3 * random.standard_normal((200, 16)), random.standard_normal((400, 16))])
+    own = random.random(len(vectors)) < 0.5
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95) & own[:, None] & ~np.eye(len(unit), dtype=bool)
+    wanted = linked.any(axis=0) | linked.any(axis=1)
+    found = near_vectors.may_link(near_vectors._codes(vectors), own, 0.95)
+    assert wanted.any() and found[wanted].all() and found.mean() < 0.8

@@ -10,7 +10,10 @@ overlap, among all vectors that the leaf holds. A pair that shares such a leaf
 in several trees is counted in the first of them. So links are counted without
 listing pairs, and a leaf returns one row for each of its vectors.
 
-Scale: equal vectors are reduced to one first. Splits are learned from a bounded
+Scale: equal vectors are reduced to one first. The trees move codes of one byte
+a number. Within a leaf, the codes rule out the vectors that can't have a link
+there, by a bound on their rounding error; whole vectors follow for the others
+only, and links are decided on those. Splits are learned from a bounded
 sample; the number of levels grows with the table, so leaves keep their size.
 Only vectors that are all alike stay together, and their leaf is compared in
 blocks.
@@ -94,23 +97,62 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
+def _codes(vectors: np.ndarray) -> np.ndarray:
+    """Vectors with every number rounded to one byte, the largest to 127 or -127."""
+    return np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
+
+
 def _routed(trees: list[Tree]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             vectors = _matrix(batch.column("embedding"))
+            codes = pa.array([code.tobytes() for code in _codes(vectors)], pa.binary())
             for number, tree in enumerate(trees):
                 row, leaf, own = leaves(vectors, tree)
-                part = batch.take(pa.array(row))
+                at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(row), number, np.int32)), pa.array(leaf), pa.array(own), *part.columns],
-                    ["tree", "leaf", "own", *batch.schema.names],
+                    [
+                        pa.array(np.full(len(row), number, np.int32)),
+                        pa.array(leaf),
+                        pa.array(own),
+                        batch.column("vec_id").take(at),
+                        codes.take(at),
+                    ],
+                    ["tree", "leaf", "own", "vec_id", "code"],
                 )
 
     return run
 
 
+def may_link(codes: np.ndarray, own: np.ndarray, similarity: float) -> np.ndarray:
+    """Which vectors of a leaf may have a link there, by their codes; none that has one is missed."""
+    codes = codes.astype(np.float32)
+    length = np.linalg.norm(codes, axis=1)
+    # Rounding moves a number by half at most, so it turns a vector by this angle at most.
+    turned = np.arcsin(np.minimum(1, codes.shape[1] ** 0.5 / 2 / length.min()))
+    least = np.cos(min(np.pi, np.arccos(similarity) + 2 * turned)) - 1e-5
+    codes /= length[:, None]
+    found, homes = np.zeros(len(codes), bool), np.flatnonzero(own)
+    for start in range(0, len(homes), BLOCK):
+        rows = homes[start : start + BLOCK]
+        near = codes[rows] @ codes.T >= least
+        near[np.arange(len(rows)), rows] = False
+        found[rows] |= near.any(axis=1)
+        found |= near.any(axis=0)
+    return found
+
+
+def _screened(similarity: float):
+    def run(table: pa.Table) -> pa.Table:
+        codes = np.frombuffer(b"".join(table["code"].to_pylist()), np.int8).reshape(len(table), -1)
+        found = may_link(codes, table["own"].to_numpy(), similarity)
+        return table.drop_columns(["code"]).filter(pa.array(found))
+
+    return run
+
+
 def _linked(trees: list[Tree], similarity: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("vec_id")
@@ -176,11 +218,14 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, trees: int = TREE
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     levels = max(0, int(np.ceil(np.log2(max(1, count) / LEAF_ROWS))))
     forest = [grow(_matrix(sample), levels, seed + i) for i in range(trees)] if len(sample) else []
-    kind = classes.schema["embedding"].dataType.simpleString()
+    near = staged(
+        classes.mapInArrow(_routed(forest), "tree int, leaf long, own boolean, vec_id long, code binary")
+        .groupBy("tree", "leaf")
+        .applyInArrow(_screened(similarity), "tree int, leaf long, own boolean, vec_id long"),
+        "near",
+    )
     links = staged(
-        classes.mapInArrow(
-            _routed(forest), f"tree int, leaf long, own boolean, embedding {kind}, vec_id long, copies long"
-        )
+        near.join(classes, "vec_id")
         .groupBy("tree", "leaf")
         .applyInArrow(_linked(forest, similarity), "vec_id long, links long, least long"),
         "leaves",
