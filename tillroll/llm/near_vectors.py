@@ -34,7 +34,7 @@ from tillroll.llm.staging import staged
 TREES = 10
 LEAF_ROWS = 1_000
 #: Part of the vectors that a split sends to both sides.
-OVERLAP = 0.1
+OVERLAP = 0.05
 #: Vectors that the splits are learned from, about.
 SAMPLE_ROWS = 20_000
 BLOCK = 1_024
