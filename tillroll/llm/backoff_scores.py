@@ -5,143 +5,113 @@ often that word is followed by any. A pair that no other document holds backs
 off to the word's own share of the corpus, times a factor. What a document
 itself holds doesn't count as evidence for it, so repeats don't raise its score.
 
-The count tables are partitioned by hash. Each document's pairs are exploded to
-the partitions of their first words. A partition counts its pairs, joins the
-counts to them, and scores those that it knows. The others go on to the
-partition of their second word, to be joined with the counts of single words.
-Logarithms are then summed for each document.
-
-Scale: every pair of the corpus is shuffled as two 32-bit hashes, and the number
-of partitions grows with the corpus, so each keeps its size. All pairs that
-start with one word meet in one task.
+Documents are dealt out to slices by their ids. A slice counts its own pairs and
+words and sends each once, with its count, to the partition that the hash of the
+pair or word names. There the counts of all slices are added up. The sums return
+to the slices that asked, are joined to the pairs of every document, and their
+logarithms are added up.
+
+Scale: slices and partitions keep their size while their number grows with the
+corpus. A pair or word has one row for each slice at most, so even one that
+makes up most of the corpus is a small part of its partition's rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.hashing import slices, word_hashes
+from tillroll.llm.hashing import mixed, word_hashes
 from tillroll.llm.staging import staged
 
 BACKOFF = 0.4
-#: UTF-8 bytes of text whose pairs make up a partition, on average.
-PARTITION_BYTES = 16 << 20
-SLICE_BYTES = 3 << 20
-TURNS = 8
-
-#: Rows of a partition. Words to score: documents, how many words each has, and
-#: the words. Counts: no documents, the counts and the words. Scores: documents,
-#: how many words each score covers, how many of them backed off, and the sums.
-_ROWS = pa.schema(
-    [
-        ("part", pa.int32()),
-        ("doc_ids", pa.list_(pa.int64())),
-        ("counts", pa.list_(pa.int32())),
-        ("words", pa.binary()),
-        ("backed_off", pa.bool_()),
-        ("logs", pa.list_(pa.float64())),
-    ]
+#: UTF-8 bytes of text that make up a slice, on average.
+SLICE_BYTES = 16 << 20
+
+_COUNTS = pa.schema([("slice", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+_SUMS = pa.schema([("slice", pa.int64()), ("part", pa.int64()), ("counts", pa.binary())])
+_SCORES = pa.schema(
+    [("doc_id", pa.int64()), ("n_scored", pa.int64()), ("n_backed_off", pa.int64()), ("logs", pa.float64())]
 )
-_SQL_ROWS = "part int, doc_ids array<bigint>, counts array<int>, words binary, backed_off boolean, logs array<double>"
-
-
-def _rows(rows: list[tuple]) -> pa.RecordBatch:
-    columns = zip(*rows) if rows else [()] * len(_ROWS)
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ROWS)], schema=_ROWS)
-
-
-def _dealt(ids: np.ndarray, doc: np.ndarray, words: np.ndarray, parts: int) -> Iterator[tuple]:
-    """Words to score for each partition; a partition is that of the first word in a row of ``words``."""
-    part = ((words if words.ndim == 1 else words[:, 0]) % parts).astype(np.int64)
-    order = np.argsort(part * len(ids) + doc, kind="stable")
-    ends = np.cumsum(np.bincount(part, minlength=parts))
-    for number, some in enumerate(np.split(order, ends[:-1])):
-        if len(some):
-            found, counts = np.unique(doc[some], return_counts=True)
-            yield number, ids[found], counts, words[some].tobytes(), None, None
-
-
-def _pairs(parts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = 0
-            for texts in slices(batch.column("text"), SLICE_BYTES):
-                ids = batch.column("doc_id").slice(at, len(texts)).to_numpy()
-                at += len(texts)
-                words, bounds = word_hashes(texts, lower=True)
-                doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
-                inside = doc[1:] == doc[:-1]
-                pairs = np.column_stack([words[:-1], words[1:]])[inside].astype(np.uint32)
-                yield _rows(list(_dealt(ids, doc[1:][inside], pairs, parts)))
 
-    return run
 
+class _Slice:
+    """The pairs of some documents: distinct keys of pairs and words, and where each pair finds its own."""
+
+    def __init__(self, table: pa.Table, parts: int):
+        self.ids, self.doc = np.unique(table["doc_id"].to_numpy(), return_inverse=True)
+        words, bounds = word_hashes(table["text"].combine_chunks(), lower=True)
+        row = np.repeat(np.arange(len(table)), np.diff(bounds))
+        inside = row[1:] == row[:-1]
+        self.doc = self.doc[row[1:][inside]]
+        known, word = np.unique(words, return_inverse=True)
+        self.first, self.second = word[:-1][inside], word[1:][inside]
+        pairs, self.pair = np.unique(self.first * len(known) + self.second, return_inverse=True)
+        a, b = (known[x] for x in np.divmod(pairs, max(1, len(known))))
+        # Words come first, pairs after them.
+        self.keys = np.concatenate([known, mixed(mixed(a) + b)])
+        self.pair += len(known)
+        self.part = (self.keys % np.uint64(parts)).astype(np.int64)
+        self.order = np.argsort(self.part, kind="stable")
+
+    def counts(self) -> np.ndarray:
+        """How often each key occurs; a word counts where another follows it."""
+        return np.bincount(self.first, minlength=len(self.keys)) + np.bincount(self.pair, minlength=len(self.keys))
+
+    def elsewhere(self, sums: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """For every pair of words, how often the key named for it occurs in other documents."""
+        _, own = np.unique(key * len(self.ids) + self.doc, return_inverse=True)
+        return sums[key] - np.bincount(own)[own]
+
+
+def _counted(parts: int):
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        found = _Slice(table, parts)
+        part, keys, counts = (x[found.order] for x in (found.part, found.keys, found.counts().astype(np.uint32)))
+        named, starts = np.unique(part, return_index=True)
+        ends = np.append(starts[1:], len(part))
+        return pa.table(
+            [
+                pa.array(np.full(len(named), key[0].as_py())),
+                pa.array(named),
+                pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+            ],
+            schema=_COUNTS,
+        )
 
-def _to_score(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct documents of a partition's words to score, each word's document among them, and the words."""
-    ids, counts = (table[c].combine_chunks().flatten().to_numpy() for c in ("doc_ids", "counts"))
-    words = np.frombuffer(b"".join(table["words"].to_pylist()), np.uint32)
-    ids, doc = np.unique(ids, return_inverse=True)
-    return ids, np.repeat(doc, counts), words.reshape(-1, width)
+    return run
 
 
-def _elsewhere(keys: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
-    """For every row, how many rows of other documents have its key."""
+def _added_up(table: pa.Table) -> pa.Table:
+    """The sum over all slices in place of each slice's own count."""
+    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
+    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
     _, key = np.unique(keys, return_inverse=True)
-    _, own = np.unique(key * docs + doc, return_inverse=True)
-    return np.bincount(key)[key] - np.bincount(own)[own]
-
-
-def _scores(part: int, ids: np.ndarray, doc: np.ndarray, logs: np.ndarray, backed_off: bool) -> tuple:
-    counts = np.bincount(doc, minlength=len(ids))
-    some = counts > 0
-    return part, ids[some], counts[some], None, backed_off, np.bincount(doc, logs, len(ids))[some]
-
-
-def _by_pair(parts: int):
-    def run(table: pa.Table) -> pa.Table:
-        ids, doc, pairs = _to_score(table, 2)
-        both, first = np.zeros((2, len(pairs)), np.int32)
-        # A few first words at a time, so that sorting needs little memory.
-        turn = pairs[:, 0] // parts % TURNS
-        for some in (np.flatnonzero(turn == t) for t in range(TURNS)):
-            a, b = pairs[some].T
-            both[some] = _elsewhere(a.astype(np.uint64) << np.uint64(32) | b, doc[some], len(ids))
-            first[some] = _elsewhere(a, doc[some], len(ids))
+    sums = np.bincount(key, counts).astype(np.int64)[key]
+    ends = np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()])
+    parts = [x.tobytes() for x in np.split(sums, ends[:-1])]
+    return pa.table([table["slice"], table["part"], pa.array(parts, pa.binary())], schema=_SUMS)
+
+
+def _scored(parts: int):
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        found = _Slice(table, parts)
+        sums = np.zeros(len(found.keys), np.int64)
+        sums[found.order] = np.frombuffer(b"".join(answers.sort_by("part")["counts"].to_pylist()), np.int64)
+        both, first = found.elsewhere(sums, found.pair), found.elsewhere(sums, found.first)
         known = both > 0
-        part = table["part"][0].as_py()
-        words, counts = np.unique(pairs[:, 0], return_counts=True)
-        rows = [
-            (part, None, counts, words.tobytes(), None, None),
-            _scores(part, ids, doc[known], np.log(both[known] / first[known]), False),
-            *_dealt(ids, doc[~known], pairs[~known, 1], parts),
-        ]
-        return pa.Table.from_batches([_rows(rows)])
+        # A word that is only ever the last of a text counts once.
+        alone = BACKOFF * np.maximum(sums[found.second], 1)
+        logs = np.log(np.where(known, both, alone)) - np.log(np.where(known, first, 1))
+        columns = [np.bincount(found.doc, w, len(found.ids)) for w in (None, ~known, logs)]
+        return pa.table([pa.array(found.ids), *(pa.array(c.astype(t)) for c, t in zip(columns, ("i8", "i8", "f8")))], schema=_SCORES)
 
     return run
 
 
-def _by_word(table: pa.Table) -> pa.Table:
-    logs = table["logs"].is_valid().to_numpy()
-    waiting = table["doc_ids"].is_valid().to_numpy() & ~logs
-    counted = table.filter(pa.array(~waiting & ~logs))
-    out = [table.filter(pa.array(logs))]
-    if waiting.any():
-        ids, doc, words = _to_score(table.filter(pa.array(waiting)), 1)
-        known = np.frombuffer(b"".join(counted["words"].to_pylist()) or b"\0\0\0\0", np.uint32)
-        counts = np.append(counted["counts"].combine_chunks().flatten().to_numpy(), 1)
-        at = np.minimum(np.searchsorted(known, words[:, 0]), len(known) - 1)
-        # A word that is only ever the last of a text counts once.
-        count = np.where(known[at] == words[:, 0], counts[at], 1)
-        out.append(pa.Table.from_batches([_rows([_scores(0, ids, doc, np.log(BACKOFF * count), True)])]))
-    return pa.concat_tables([t.cast(_ROWS) for t in out])
-
-
 def backoff_scores(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_scored``, ``n_backed_off`` and ``score`` for every row.
 
@@ -152,28 +122,27 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // PARTITION_BYTES))
-    sums = staged(
-        rows.where("doc_id is not null")
-        .mapInArrow(_pairs(parts), _SQL_ROWS)
-        .groupBy("part")
-        .applyInArrow(_by_pair(parts), _SQL_ROWS)
+    parts = max(1, -(-size // SLICE_BYTES))
+    sliced = rows.where("doc_id is not null and text is not null").withColumn(
+        "slice", F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+    )
+    sums = (
+        sliced.groupBy("slice")
+        .applyInArrow(_counted(parts), "slice long, part long, keys binary, counts binary")
         .groupBy("part")
-        .applyInArrow(_by_word, _SQL_ROWS)
-        .select("backed_off", F.explode(F.arrays_zip("doc_ids", "counts", "logs")).alias("s"))
-        .groupBy(F.col("s.doc_ids").alias("doc_id"))
-        .agg(
-            F.sum("s.counts").alias("n_scored"),
-            F.sum(F.when(F.col("backed_off"), F.col("s.counts")).otherwise(0)).alias("n_backed_off"),
-            F.sum("s.logs").alias("logs"),
-        ),
+        .applyInArrow(_added_up, "slice long, part long, counts binary")
+    )
+    scores = staged(
+        sliced.groupBy("slice")
+        .cogroup(sums.groupBy("slice"))
+        .applyInArrow(_scored(parts), "doc_id long, n_scored long, n_backed_off long, logs double"),
         "scores",
     )
-    total = sums.agg(F.sum("n_scored")).first()[0] or 1
+    total = scores.agg(F.sum("n_scored")).first()[0] or 1
     share = F.col("n_backed_off") * F.log(F.lit(float(total)))
-    return rows.select("doc_id").join(sums, "doc_id", "left").select(
+    return rows.select("doc_id").join(scores, "doc_id", "left").select(
         "doc_id",
         F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
         F.coalesce("n_backed_off", F.lit(0)).alias("n_backed_off"),
-        ((F.col("logs") - share) / F.col("n_scored")).alias("score"),
+        F.when(F.col("n_scored") > 0, (F.col("logs") - share) / F.col("n_scored")).alias("score"),
     )
