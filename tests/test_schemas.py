@@ -23,6 +23,9 @@ SCHEMAS = {
     "customer_rfm": "customer_id int, recency_days int, frequency bigint, monetary decimal(38,2)",
     "customer_rfm_all": "customer_id int, recency_days int, frequency bigint, monetary decimal(38,2)",
     "dashboard_build": "panel string, rows bigint",
+    "customer_segments": "customer_id int, recency_days int, frequency bigint, monetary decimal(38,2), segment int",
+    "load_landed_files": "drop_file string, status string, lines bigint, revenue decimal(38,2)",
+    "import_source_files": "file_name string, line_no int, reason string, line string",
     "display_country_table": "position int, country string, revenue string, orders string, customers string",
     "display_customer_rfm": "position int, customer_id string, recency_days string, frequency string, monetary string",
     "display_top_customers": "position int, customer_id string, revenue string, orders string, quantity string",

@@ -65,9 +65,10 @@ def iso_weekdays(raw: DataFrame) -> DataFrame:
     return parsed.select("invoice_ts", iso_weekday("invoice_ts").alias("iso_weekday"))
 
 
-def enrich_lines(raw: DataFrame) -> DataFrame:
+def enrich_lines(raw: DataFrame, *keep: str) -> DataFrame:
     """Type every raw line: trimmed text, UTC timestamp, cancellation flag,
-    exact line total and calendar buckets. Same rows, 16 columns.
+    exact line total and calendar buckets. Same rows, 16 columns, and after
+    them the columns of ``raw`` that ``keep`` names.
 
     Works unchanged on a batch or a streaming DataFrame. The timestamp is
     computed in a first projection and referenced by the second, so the
@@ -76,6 +77,7 @@ def enrich_lines(raw: DataFrame) -> DataFrame:
     first = raw.select(
         *(trimmed(c).alias(c) if c in TEXT_COLUMNS else F.col(c) for c in RAW_COLUMNS),
         invoice_timestamp("invoice_date").alias("invoice_ts"),
+        *keep,
     )
     cal = calendar_columns("invoice_date", "invoice_ts")
     return first.select(
@@ -84,6 +86,7 @@ def enrich_lines(raw: DataFrame) -> DataFrame:
         F.col("invoice_no").startswith(CANCELLATION_PREFIX).alias("is_cancellation"),
         line_total("quantity", "unit_price").alias("line_total"),
         *(cal[k].alias(k) for k in ("year", "month", "year_month", "day_of_week", "hour")),
+        *keep,
     )
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import behaviour, cleaning, measures, presentation, reports
+from tillroll.operators import behaviour, cleaning, measures, presentation, reports, segments
+from tillroll.plans import imports
 from tillroll.plans.batch_run import run_reports, staged_typed_lines
 from tillroll.plans.dashboard import save_dashboard
 from tillroll.schema import HOME_COUNTRY, RAW_SCHEMA
@@ -257,6 +258,24 @@ def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.bought_together(sales(spark, tables_dir))
 
 
+def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known customers in segments of similar recency, frequency and spend."""
+    path = fresh_dir(spark, "customers")
+    reports.customer_rfm_all(sales(spark, tables_dir)).write.parquet(path)
+    return segments.customer_segments(spark.read.parquet(path))
+
+
+def load_landed_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Status of every landed file after its lines were added to the stored table."""
+    folder = _folder(spark, output_dir, "loaded")
+    return imports.load_landed_files(read_table(spark, tables_dir, "line_drops"), folder)
+
+
+def import_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of source files that were not imported, with the reason."""
+    return imports.import_source_files(read_table(spark, tables_dir, "csv_text"), fresh_dir(spark, "imported"))
+
+
 def report_totals_check(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Whether each revenue breakdown adds up to the revenue KPI.
 
