@@ -13,11 +13,19 @@ range, so a crowded region spreads over tasks, and a document has a fixed
 number of neighbours in each order, so large groups never yield all pairs.
 Most links of a large group are found in the first few orders; the others are
 searched only for links between documents that are still apart.
+
+Neighbours don't suffice where many documents share a prefix and are not near
+duplicates, such as pages of one template. Such a crowd is searched whole
+unless it is one component by then: its full sets are compared all with all, in
+tiles of bounded size. A very large crowd is first parted by more values of
+the signature, several times over, so that near duplicates stay together in one
+of the parts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +46,13 @@ DEEPER = 6
 REACH, NEIGHBOURS = 32, 2
 #: The orders whose links are joined before the others are searched.
 FIRST_ORDERS = 4
+#: Documents and shingles that a tile holds, about.
+TILE_ROWS, TILE_SHINGLES = 1_000, 4_000_000
+#: A crowd of more blocks is parted by further values, in so many ways, at most
+#: so many times. A pair with similarity 0.85 is missed in 2 of 100,000 cases.
+MOST_BLOCKS, WAYS, PARTINGS = 8, 3, 3
+#: Shingles that the sets of a tile are compared by at a time.
+COLUMNS = 4_096
 #: Bits of the map that tells the documents in candidate pairs from the others.
 SLOTS = 1 << 25
 
@@ -102,7 +117,11 @@ _SAME_OF_FOUR = np.array([sum((x >> s) & 3 == 0 for s in (0, 2, 4, 6)) for x in
 
 
 def _neighbours(least_same: int):
-    """Candidates among rows sorted by prefix and the values after it."""
+    """Candidates among rows sorted by prefix and the values after it.
+
+    Where more rows share a prefix than a row has neighbours, the prefix and
+    each of its documents follow as ``a`` and ``b`` of a crowded row.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -112,6 +131,12 @@ def _neighbours(least_same: int):
             order, prefix, ids = (batch.column(c).to_numpy() for c in ("forest_order", "prefix", "doc_id"))
             sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(len(ids), -1)
             found = np.zeros(len(ids), np.int32)
+            first = np.flatnonzero(prefix[: -NEIGHBOURS - 1] == prefix[NEIGHBOURS + 1 :])
+            crowd = np.unique(first[:, None] + np.arange(NEIGHBOURS + 2))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.ones(len(crowd), bool)), pa.array(order[crowd]), pa.array(prefix[crowd]), pa.array(ids[crowd])],
+                ["crowded", "forest_order", "a", "b"],
+            )
             for step in range(1, min(REACH, len(ids) - 1) + 1):
                 a = np.flatnonzero((prefix[:-step] == prefix[step:]) & (found[:-step] < NEIGHBOURS))
                 if not len(a):
@@ -119,8 +144,13 @@ def _neighbours(least_same: int):
                 a = a[_SAME_OF_FOUR[sketch[a] ^ sketch[a + step]].sum(axis=1) >= least_same]
                 found[a] += 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(order[a]), pa.array(np.minimum(ids[a], ids[a + step])), pa.array(np.maximum(ids[a], ids[a + step]))],
-                    ["forest_order", "a", "b"],
+                    [
+                        pa.array(np.zeros(len(a), bool)),
+                        pa.array(order[a]),
+                        pa.array(np.minimum(ids[a], ids[a + step])),
+                        pa.array(np.maximum(ids[a], ids[a + step])),
+                    ],
+                    ["crowded", "forest_order", "a", "b"],
                 )
 
     return run
@@ -155,6 +185,15 @@ def _sets(size: int, marked: np.ndarray):
     return run
 
 
+def _wanted_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """Shingle sets of the documents with these ids, and of few others."""
+    return (
+        docs.select(F.col("doc_id").cast("long"), "text")
+        .select("doc_id", "text", _slot("doc_id").alias("slot"))
+        .mapInArrow(_sets(size, _marked_slots(ids)), "doc_id long, shingles binary")
+    )
+
+
 def _confirmed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -180,6 +219,94 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _parted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every row in several smaller crowds, each named by further signature values that its members share."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(len(batch), VALUES)
+        crowd = batch.column("crowd").to_numpy().view(np.uint64)
+        for way in range(WAYS):
+            name = mixed(crowd + np.uint64(way + 1))
+            at = (mixed(name[:, None] + _FACTORS[:DEPTH]) % np.uint64(VALUES)).astype(np.int64)
+            name = mixed(name + (np.take_along_axis(values, at, 1) * _FACTORS[:DEPTH]).sum(axis=1, dtype=np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(name.view(np.int64)), *(batch.column(c) for c in ("doc_id", "component", "n_shingles"))],
+                ["crowd", "doc_id", "component", "n_shingles"],
+            )
+
+
+def _tiles(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """``crowd``, ``low``, ``high``, ``doc_id``: tiles in which any two documents of a crowd meet.
+
+    Crowds that are one component are left out.
+    """
+    ready = []
+    full = F.greatest(F.count("*") / TILE_ROWS, F.sum("n_shingles") / TILE_SHINGLES)
+    for parting in range(PARTINGS + 1):
+        sizes = members.groupBy("crowd").agg(
+            F.when(full <= 1, 1).otherwise(F.ceil(2 * full)).cast("int").alias("blocks"),
+            (F.min("component") < F.max("component")).alias("apart"),
+        )
+        members = staged(members.join(sizes.where("apart").drop("apart"), "crowd"), "crowds")
+        large = F.col("blocks") > (MOST_BLOCKS if parting < PARTINGS else float("inf"))
+        ready.append(members.where(~large))
+        if members.where(large).isEmpty():
+            break
+        members = (
+            members.where(large)
+            .join(classes.select("doc_id", "signature"), "doc_id")
+            .select("crowd", "doc_id", "component", "n_shingles", "signature")
+            .mapInArrow(_parted, "crowd long, doc_id long, component long, n_shingles long")
+        )
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (
+        reduce(DataFrame.union, ready)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("blocks = 1 or other != block")
+        .select("crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "doc_id")
+    )
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values any two of the sets share."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    row, column = (x[count[column] > 1] for x in (row, (np.cumsum(count > 1) - 1)[column]))
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(sets), column[part][-1] - start + 1), np.float32)
+        holds[row[part], column[part] - start] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    np.fill_diagonal(shared, [len(s) for s in sets])
+    return shared
+
+
+def _compared(percent: int):
+    """Links that join all near duplicates of a tile, at most one for each document."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ids = table["doc_id"].to_numpy()
+        shared = shared_counts([np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()])
+        size = shared.diagonal()
+        linked = 100 * shared >= percent * (size[:, None] + size - shared)
+        rows, least = np.flatnonzero(linked.sum(axis=1) > 1), np.arange(len(ids))
+        linked = linked[np.ix_(rows, rows)]
+        while len(rows):
+            lower = np.where(linked, least[rows], len(ids)).min(axis=1)
+            if (lower == least[rows]).all():
+                break
+            least[rows] = lower
+        some = least != np.arange(len(ids))
+        return pa.table({"a": ids[least[some]], "b": ids[some]})
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` % or more.
 
@@ -198,28 +325,29 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
     )
     known = signed.where("print is not null and doc_id is not null")
     classes = staged(
-        known.groupBy("print").agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("doc_id")),
+        known.groupBy("print").agg(
+            F.min_by("signature", "doc_id").alias("signature"),
+            F.min("doc_id").alias("doc_id"),
+            F.min("n_shingles").alias("n_shingles"),
+        ),
         "classes",
     )
     similar = percent / 100
     alike = similar + (1 - similar) / 4
     least_same = int(VALUES * alike - 5 * (VALUES * alike * (1 - alike)) ** 0.5)
-    candidates = staged(
+    found = staged(
         classes.select("doc_id", "signature")
         .mapInArrow(_ordered, "forest_order int, prefix long, deeper binary, doc_id long, sketch binary")
         .repartitionByRange("prefix", "deeper", "doc_id")
         .sortWithinPartitions("prefix", "deeper", "doc_id")
-        .mapInArrow(_neighbours(least_same), "forest_order int, a long, b long")
-        .groupBy("a", "b")
+        .mapInArrow(_neighbours(least_same), "crowded boolean, forest_order int, a long, b long")
+        .groupBy("crowded", "a", "b")
         .agg(F.min("forest_order").alias("forest_order")),
         "candidates",
     )
-    marked = _marked_slots(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")))
+    candidates = found.where("not crowded")
     sets = staged(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .select("doc_id", "text", _slot("doc_id").alias("slot"))
-        .mapInArrow(_sets(shingle_words, marked), "doc_id long, shingles binary"),
-        "shingles",
+        _wanted_sets(docs, candidates.select(F.explode(F.array("a", "b")).alias("doc_id")), shingle_words), "shingles"
     )
     first = staged(_links(candidates.where(F.col("forest_order") < FIRST_ORDERS).select("a", "b"), sets, percent), "links")
     joined = components(first)
@@ -231,6 +359,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
         .select("a", "b")
     )
     groups = components(joined.toDF("a", "b").union(_links(apart, sets, percent)))
+    crowds = (
+        found.where("crowded")
+        .select(F.col("a").alias("crowd"), F.col("b").alias("doc_id"))
+        .join(classes.select("doc_id", "n_shingles"), "doc_id")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("crowd", "doc_id", F.coalesce("component", "doc_id").alias("component"), "n_shingles")
+    )
+    tiles = staged(_tiles(crowds, classes), "tiles")
+    missed = (
+        tiles.join(_wanted_sets(docs, tiles.select("doc_id"), shingle_words), "doc_id")
+        .groupBy("crowd", "low", "high")
+        .applyInArrow(_compared(percent), "a long, b long")
+    )
+    groups = components(groups.toDF("a", "b").union(missed))
     members = classes.select("print", F.col("doc_id").alias("node")).join(groups, "node", "left").select(
         "print", F.coalesce("component", "node").alias("component")
     )
