@@ -30,6 +30,19 @@ def test_links_match_all_pairs(spark, monkeypatch):
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_links_of_a_region_larger_than_all_leaves(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAF_ROWS", 60)
+    random = np.random.default_rng(4)
+    copies = random.standard_normal(32) + 0.1 * random.standard_normal((1_200, 32))
+    vectors = np.vstack([random.standard_normal((2_400, 32)), copies])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors.near_vectors(table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    count = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert count.max() > 1_000 and all(got[i] <= n for i, n in enumerate(count))
+    assert sum(got.values()) >= 0.98 * count.sum()
+
+
 def test_codes_miss_no_link():
     random = np.random.default_rng(5)
     some = random.standard_normal((200, 16))

@@ -15,8 +15,9 @@ a number. Within a leaf, the codes rule out the vectors that can't have a link
 there, by a bound on their rounding error; whole vectors follow for the others
 only, and links are decided on those. Splits are learned from a bounded
 sample; the number of levels grows with the table, so leaves keep their size.
-Only vectors that are all alike stay together, and their leaf is compared in
-blocks.
+A region where many vectors link with each other is not split, as each of them
+has to count the others. Its leaf is dealt out to blocks, and any two blocks are
+compared in a task of their own.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
+from tillroll.llm.hashing import mixed
 from tillroll.llm.staging import staged
 
 TREES = 10
@@ -38,14 +40,24 @@ OVERLAP = 0.05
 #: Vectors that the splits are learned from, about.
 SAMPLE_ROWS = 20_000
 BLOCK = 1_024
+#: Part of a region's pairs that are links, from which on it is not split. It is
+#: told from so many sample vectors at least, and at most.
+DENSE, LEAST_TOLD, MOST_TOLD = 0.1, 8, 400
 
-Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
-def grow(sample: np.ndarray, levels: int, seed: int) -> Tree:
-    """Directions by level, and by node the split and the bounds of its overlap.
+def _dense(vectors: np.ndarray, similarity: float) -> bool:
+    some = vectors[:MOST_TOLD]
+    n = len(some)
+    return n >= LEAST_TOLD and (some @ some.T >= similarity).sum() - n >= DENSE * n * (n - 1)
 
-    Node 1 is the root; node n has the children 2n and 2n + 1.
+
+def grow(sample: np.ndarray, levels: int, seed: int, similarity: float, count: int) -> Tree:
+    """Directions by level, by node the split and the bounds of its overlap, and by leaf its blocks.
+
+    Node 1 is the root; node n has the children 2n and 2n + 1. All vectors of a
+    node that is not split go to the first child. ``count`` vectors are expected.
     """
     random = np.random.default_rng(seed)
     directions = random.standard_normal((levels, sample.shape[1]))
@@ -55,17 +67,21 @@ def grow(sample: np.ndarray, levels: int, seed: int) -> Tree:
         along = sample @ directions[level]
         for n in range(1 << level, 2 << level):
             values = along[node == n]
-            if len(values):
+            if _dense(sample[node == n], similarity):
+                low[n] = middle[n] = high[n] = np.inf
+            elif len(values):
                 quantiles = np.quantile(values, [0.5 - OVERLAP / 2, 0.5, 0.5 + OVERLAP / 2])
                 # Not on a vector itself: rounding must not send it to another side later.
                 low[n], middle[n], high[n] = quantiles + 1e-9
         node = 2 * node + (along >= middle[node])
-    return directions, middle, low, high
+    rows = np.bincount(node, minlength=2 << levels) * (count / len(sample))
+    blocks = np.where(rows > 2 * LEAF_ROWS, np.ceil(rows / LEAF_ROWS), 1).astype(np.int64)
+    return directions, middle, low, high, blocks
 
 
 def leaves(vectors: np.ndarray, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, leaf and whether it is the row's own leaf, for every leaf that a row reaches."""
-    directions, middle, low, high = tree
+    directions, middle, low, high, _ = tree
     row, node, own = np.arange(len(vectors)), np.ones(len(vectors), np.int64), np.ones(len(vectors), bool)
     for direction in directions:
         along = (vectors @ direction)[row]
@@ -81,7 +97,7 @@ def leaves(vectors: np.ndarray, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.
 
 def reaches(along: np.ndarray, leaf: np.ndarray, tree: Tree) -> np.ndarray:
     """Whether vectors, given by their projections, reach the leaf named for each."""
-    directions, _, low, high = tree
+    directions, _, low, high, _ = tree
     found = np.ones(len(leaf), bool)
     for level in range(len(directions)):
         below = leaf >> (len(directions) - level - 1)
@@ -102,6 +118,14 @@ def _codes(vectors: np.ndarray) -> np.ndarray:
     return np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
 
 
+def tiles(ids: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, its block and the other block, for every pair of blocks that a row belongs to."""
+    row = np.repeat(np.arange(len(ids)), blocks)
+    other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    block = (mixed(ids.astype(np.int64).view(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
+    return row, block[row], other
+
+
 def _routed(trees: list[Tree]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,16 +135,21 @@ def _routed(trees: list[Tree]):
             codes = pa.array([code.tobytes() for code in _codes(vectors)], pa.binary())
             for number, tree in enumerate(trees):
                 row, leaf, own = leaves(vectors, tree)
+                at, block, other = tiles(batch.column("vec_id").to_numpy()[row], tree[4][leaf])
+                row, leaf, own = row[at], leaf[at], own[at]
                 at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.full(len(row), number, np.int32)),
                         pa.array(leaf),
+                        pa.array(np.minimum(block, other)),
+                        pa.array(np.maximum(block, other)),
+                        pa.array(block),
                         pa.array(own),
                         batch.column("vec_id").take(at),
                         codes.take(at),
                     ],
-                    ["tree", "leaf", "own", "vec_id", "code"],
+                    ["tree", "leaf", "low", "high", "block", "own", "vec_id", "code"],
                 )
 
     return run
@@ -156,7 +185,8 @@ def _screened(similarity: float):
 def _linked(trees: list[Tree], similarity: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("vec_id")
-        ids, own, copies = (table[c].to_numpy() for c in ("vec_id", "own", "copies"))
+        ids, own, copies, block = (table[c].to_numpy() for c in ("vec_id", "own", "copies", "block"))
+        one_block = table["low"][0] == table["high"][0]
         number = table["tree"][0].as_py()
         vectors = _matrix(table["embedding"].combine_chunks())
         along = [vectors @ tree[0].T for tree in trees[:number]]
@@ -165,7 +195,7 @@ def _linked(trees: list[Tree], similarity: float):
         for start in range(0, len(ids), BLOCK):
             a, b = np.nonzero(vectors[start : start + BLOCK] @ vectors.T >= similarity)
             a += start
-            a, b = (x[own[a] & (a != b)] for x in (a, b))
+            a, b = (x[own[a] & (a != b) & (one_block | (block[a] != block[b]))] for x in (a, b))
             for row, others in zip(*_runs(a, b)):
                 if (group[others] != group[row]).any():
                     merged = np.append(group[others], group[row])
@@ -217,16 +247,17 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, trees: int = TREE
     drawn = classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000)
     sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
     levels = max(0, int(np.ceil(np.log2(max(1, count) / LEAF_ROWS))))
-    forest = [grow(_matrix(sample), levels, seed + i) for i in range(trees)] if len(sample) else []
+    forest = [grow(_matrix(sample), levels, seed + i, similarity, count) for i in range(trees)] if len(sample) else []
+    place = "tree int, leaf long, low long, high long, block long, own boolean, vec_id long"
     near = staged(
-        classes.mapInArrow(_routed(forest), "tree int, leaf long, own boolean, vec_id long, code binary")
-        .groupBy("tree", "leaf")
-        .applyInArrow(_screened(similarity), "tree int, leaf long, own boolean, vec_id long"),
+        classes.mapInArrow(_routed(forest), f"{place}, code binary")
+        .groupBy("tree", "leaf", "low", "high")
+        .applyInArrow(_screened(similarity), place),
         "near",
     )
     links = staged(
         near.join(classes, "vec_id")
-        .groupBy("tree", "leaf")
+        .groupBy("tree", "leaf", "low", "high")
         .applyInArrow(_linked(forest, similarity), "vec_id long, links long, least long"),
         "leaves",
     )
