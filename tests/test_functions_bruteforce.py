@@ -11,6 +11,7 @@ import random
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.display import grouped_count, percent_text, product_label, whole_pounds
@@ -96,6 +97,9 @@ def test_approximate_distinct_counts_are_exact_for_small_groups(spark):
     from tillroll.functions.counting import approx_distinct, sketch_precision
 
     assert sketch_precision(0.05) == 9
+    assert sketch_precision(0.00072) == 21
+    with pytest.raises(ValueError, match="rsd"):
+        sketch_precision(0.0001)
     rows = [(g, f"inv{RNG.randint(0, 10**9)}") for g in range(300) for _ in range(RNG.randint(1, 12))]
     df = spark.createDataFrame(rows, "g int, v string")
     got = df.groupBy("g").agg(F.count_distinct("v").alias("exact"), approx_distinct("v").alias("est")).collect()
