@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    alignment,
     backoff_scores,
+    contamination,
     line_quality,
     mixing,
     near_text,
@@ -125,3 +127,33 @@ def assign_to_shards(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and near-duplicate group of every embedding."""
     return near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups and links between the tokens of two vocabularies for every document."""
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned, width = alignment.align(_table(spark, folder, "documents"), first, second)
+    return alignment.link_scores(aligned, width).select(
+        "doc_id",
+        F.col("n_first").alias("n_a"),
+        F.col("n_second").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document belong to passages of benchmark items, and of which."""
+    found = contamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+        "items",
+    )
