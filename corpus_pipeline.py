@@ -27,9 +27,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = near_text.near_duplicates(docs, percent=NEAR_PERCENT)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, also of rows that are repeated or share an id."""
+    numbered = staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("doc_id")), "numbered")
+    groups = near_text.near_duplicates(numbered.select("doc_id", "doc.text"), percent=NEAR_PERCENT)
+    return numbered.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A word's score is how often it follows the word before it, relative to how
 often that word is followed by any. A pair that no other document holds backs
-off to the word's own share of the corpus, times a factor. What a document
-itself holds doesn't count as evidence for it, so repeats don't raise its score.
+off to the word's share of the other documents, times a factor; a word that none
+of them holds counts once. What a document itself holds is no evidence for it,
+so repeats don't raise its score.
 
 Documents are dealt out to slices by their ids. A slice counts its own pairs and
 words and sends each once, with its count, to the partition that the hash of the
@@ -65,6 +66,13 @@ class _Slice:
         _, own = np.unique(key * len(self.ids) + self.doc, return_inverse=True)
         return sums[key] - np.bincount(own)[own]
 
+    def shares(self, sums: np.ndarray) -> np.ndarray:
+        """For every pair, how often its second word is followed by another in other documents, 1 at least."""
+        held, own = np.unique(self.first * len(self.ids) + self.doc, return_counts=True)
+        wanted = self.second * len(self.ids) + self.doc
+        at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+        return np.maximum(sums[self.second] - np.where(held[at] == wanted, own[at], 0), 1)
+
 
 def _counted(parts: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
@@ -103,8 +111,7 @@ def _scored(parts: int):
         sums[found.order] = np.frombuffer(b"".join(answers.sort_by("part")["counts"].to_pylist()), np.int64)
         both, first = found.elsewhere(sums, found.pair), found.elsewhere(sums, found.first)
         known = both > 0
-        # A word that is only ever the last of a text counts once.
-        alone = BACKOFF * np.maximum(sums[found.second], 1)
+        alone = BACKOFF * found.shares(sums)
         logs = np.log(np.where(known, both, alone)) - np.log(np.where(known, first, 1))
         columns = [np.bincount(found.doc, w, len(found.ids)) for w in (None, ~known, logs)]
         return pa.table([pa.array(found.ids), *(pa.array(c.astype(t)) for c, t in zip(columns, ("i8", "i8", "f8")))], schema=_SCORES)
@@ -139,7 +146,7 @@ def backoff_scores(docs: DataFrame) -> DataFrame:
         "scores",
     )
     total = scores.agg(F.sum("n_scored")).first()[0] or 1
-    share = F.col("n_backed_off") * F.log(F.lit(float(total)))
+    share = F.col("n_backed_off") * F.log(F.greatest(total - F.col("n_scored"), F.lit(1)))
     return rows.select("doc_id").join(scores, "doc_id", "left").select(
         "doc_id",
         F.coalesce("n_scored", F.lit(0)).alias("n_scored"),

@@ -151,14 +151,23 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(found)
 
 
-def _repaired(table: pa.Table) -> pa.Table:
-    """Put the stretches of one conversation together."""
-    rows = table.sort_by("place").to_pylist()
-    repairs = joined_all([{divmod(w, 4): r for w, r in zip(row["ways"], zip(row["costs"], row["edits"]))} for row in rows])
-    cost, edits = min(repairs[NOBODY, goal] for goal in GOALS)
-    seams = (a["initials"][1] + b["initials"][0] for a, b in zip(rows, rows[1:]))
-    illegal = sum(row["illegal"] for row in rows) + sum(seam not in ("su", "ua", "au") for seam in seams)
-    return pa.table({"conv_id": table["conv_id"][:1], "illegal": [illegal], "cost": [cost], "audit": [edits]})
+def _repaired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the stretches of each conversation together; they arrive in order."""
+
+    def solved() -> Iterator[tuple]:
+        stretches = (row for batch in batches for row in batch.to_pylist())
+        for conversation, rows in groupby(stretches, lambda r: r["conv_id"]):
+            rows = list(rows)
+            ways = [{divmod(w, 4): r for w, r in zip(r["ways"], zip(r["costs"], r["edits"]))} for r in rows]
+            repairs = joined_all(ways)
+            cost, edits = min(repairs[NOBODY, goal] for goal in GOALS)
+            seams = (a["initials"][1] + b["initials"][0] for a, b in zip(rows, rows[1:]))
+            illegal = sum(r["illegal"] for r in rows) + sum(seam not in ("su", "ua", "au") for seam in seams)
+            yield conversation, illegal, cost, edits
+
+    for found in batched(solved(), 1_000):
+        columns = [pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
+        yield pa.RecordBatch.from_arrays(columns, ["conv_id", "illegal", "cost", "audit"])
 
 
 def repairs(conversations: DataFrame) -> DataFrame:
@@ -212,7 +221,12 @@ def repairs(conversations: DataFrame) -> DataFrame:
         .mapInArrow(_stretches, _STRETCH),
         "stretches",
     )
-    solved = stretches.groupBy("conv_id").applyInArrow(_repaired, "conv_id long, illegal long, cost long, audit string")
+    solved = staged(
+        stretches.repartition("conv_id")
+        .sortWithinPartitions("conv_id", "place")
+        .mapInArrow(_repaired, "conv_id long, illegal long, cost long, audit string"),
+        "repairs",
+    )
     return faults.join(solved, "conv_id").select(
         "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit"
     )

@@ -166,5 +166,7 @@ def mixed_docs(docs: DataFrame, **options) -> DataFrame:
     Rows that share an id get the same number of copies.
     """
     copies = mix(docs, **options).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    kept = docs.join(copies.where("copies > 0"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return kept.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), kept["copies"])).alias("copy")).select(*docs.columns)
+    # The documents stay in one column, so that theirs can have any names.
+    rows = docs.select(F.struct("*").alias("doc"))
+    kept = rows.join(copies.where("copies > 0"), F.col("doc.doc_id").eqNullSafe(F.col("mixed_id")))
+    return kept.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -39,6 +39,8 @@ from tillroll.llm.staging import staged
 #: Orders of the forest, and the shortest prefix that neighbours must share. A
 #: pair with similarity 0.85 shares it in at least one order but for 4 in 10 million.
 ORDERS, DEPTH = 20, 4
+#: With these, a pair of this similarity is still found but for 4 in 1,000.
+LEAST_PERCENT = 70
 #: Further signature values, of 16 bits, that an order sorts by.
 DEEPER = 6
 #: In each order a document is compared with so many that follow it, by 2 bits
@@ -315,8 +317,11 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
     ``doc_id`` that links lead to) and ``kept`` (true for that document).
     Repeated rows are returned as often as they occur. A text that is null or
     without words has no shingles, is linked with nothing and is kept. A null
-    ``doc_id`` is its own component, null, and is kept.
+    ``doc_id`` is its own component, null, and is kept. Below ``LEAST_PERCENT``
+    the forest would miss pairs, so that is refused.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"percent must be {LEAST_PERCENT} or more, not {percent}")
     signed = staged(
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
             _signed(shingle_words), "doc_id long, n_shingles long, print binary, signature binary"
@@ -379,6 +384,6 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
     return signed.join(members, "print", "left").select(
         "doc_id",
         "n_shingles",
-        F.coalesce("component", "doc_id").alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"),
     )

@@ -5,9 +5,9 @@ with equal room left become smallest. That keeps the rooms varied, so that
 later pieces find one that they fill exactly. Pieces are placed from the
 longest to the shortest, and a sequence is opened only where none has room. Only documents longer than a sequence are cut.
 
-Scale: texts are tokenized in one pass. Packing sees ids and lengths, unless the
-token ids are asked for, in groups of fixed size drawn by hash; a group leaves
-only its last few sequences partly empty.
+Scale: texts are tokenized in one pass. Packing sees lengths only, in groups of
+fixed size drawn by hash; a group leaves only its last few sequences partly
+empty. Token ids, if asked for, are joined to their places afterwards.
 """
 
 from __future__ import annotations
@@ -114,14 +114,19 @@ def pack_documents(
     ``offset``, and with ``with_ids`` the token ids, ``ids``. Each repeated row
     is placed for itself.
     """
-    schema = _PIECES + ", ids array<int>" * with_ids
-    pieces = staged(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pieces(tokenizer, end_id, size, with_ids), schema),
-        "pieces",
+    tokenized = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        _pieces(tokenizer, end_id, size, with_ids), _PIECES + ", ids array<int>" * with_ids
     )
+    schema = _PIECES
+    if with_ids:
+        # Only this number travels with a piece's length; repeated documents have one for each piece, too.
+        tokenized, schema = tokenized.withColumn("number", F.monotonically_increasing_id()), _PIECES + ", number long"
+    pieces = staged(tokenized, "pieces")
     groups = -(-pieces.count() // GROUP_PIECES)
-    return (
-        pieces.withColumn("packed_with", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(1, groups))))
+    placed = (
+        pieces.drop("ids")
+        .withColumn("packed_with", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(1, groups))))
         .groupBy("packed_with")
         .applyInArrow(_packed(size), schema + ", sequence_id long, offset long")
     )
+    return placed.join(pieces.select("number", "ids"), "number").drop("number") if with_ids else placed
