@@ -57,7 +57,7 @@ def _kpi_aggregates(with_countries: bool) -> list[Column]:
     return aggs
 
 
-def _with_ratios(agg: DataFrame, keys: list[str], with_countries: bool) -> DataFrame:
+def with_ratios(agg: DataFrame, keys: list[str], with_countries: bool) -> DataFrame:
     counts = ["raw_lines", "valid_lines", "revenue", "orders", "customers", "products", "quantity"]
     if with_countries:
         counts.append("countries")
@@ -79,7 +79,7 @@ def kpis(typed: DataFrame) -> DataFrame:
     are exact, rounded half-up to 2 places, and 0 when their divisor is 0.
     Empty input gives a row of zeros.
     """
-    return _with_ratios(typed.agg(*_kpi_aggregates(True)), [], True)
+    return with_ratios(typed.agg(*_kpi_aggregates(True)), [], True)
 
 
 def kpis_by(typed: DataFrame, key: str) -> DataFrame:
@@ -87,7 +87,7 @@ def kpis_by(typed: DataFrame, key: str) -> DataFrame:
 
     A group with no valid sale still has a row, with zero sales measures.
     """
-    return _with_ratios(typed.groupBy(key).agg(*_kpi_aggregates(False)), [key], False)
+    return with_ratios(typed.groupBy(key).agg(*_kpi_aggregates(False)), [key], False)
 
 
 def kpis_by_country(typed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import behaviour, cleaning, measures, presentation, reports, segments
-from tillroll.plans import imports
+from tillroll.plans import imports, refresh
 from tillroll.plans.batch_run import run_reports, staged_typed_lines
 from tillroll.plans.dashboard import save_dashboard
 from tillroll.schema import HOME_COUNTRY, RAW_SCHEMA
@@ -271,6 +271,17 @@ def load_landed_files(spark: SparkSession, tables_dir: str, output_dir: str | No
     return imports.load_landed_files(read_table(spark, tables_dir, "line_drops"), folder)
 
 
+def refresh_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """All fields of the saved reports, after the stored lines and then the landed files were counted."""
+    folder = _folder(spark, output_dir, "refreshed")
+    history = cleaning.enrich_lines(raw_lines(spark, tables_dir)).withColumn("source", F.lit("stored lines"))
+    refresh.refresh_reports(history, f"{folder}/sums", f"{folder}/reports")
+    imports.load_landed_files(read_table(spark, tables_dir, "line_drops"), f"{folder}/landed")
+    landed = spark.read.parquet(f"{folder}/landed/lines").withColumnRenamed("drop_file", "source")
+    refresh.refresh_reports(landed, f"{folder}/sums", f"{folder}/reports")
+    return refresh.report_fields(spark, f"{folder}/reports")
+
+
 def import_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of source files that were not imported, with the reason."""
     return imports.import_source_files(read_table(spark, tables_dir, "csv_text"), fresh_dir(spark, "imported"))
