@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import behaviour, cleaning, measures, presentation, reports, segments
+from tillroll.operators import behaviour, cleaning, measures, presentation, reports, returns, segments
 from tillroll.plans import imports, refresh
 from tillroll.plans.batch_run import run_reports, staged_typed_lines
 from tillroll.plans.dashboard import save_dashboard
@@ -271,6 +271,11 @@ def load_landed_files(spark: SparkSession, tables_dir: str, output_dir: str | No
     return imports.load_landed_files(read_table(spark, tables_dir, "line_drops"), folder)
 
 
+def net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid sale with the units that cancellations gave back, and the amount left."""
+    return returns.net_sales(cleaning.enrich_lines(raw_lines(spark, tables_dir)))
+
+
 def refresh_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """All fields of the saved reports, after the stored lines and then the landed files were counted."""
     folder = _folder(spark, output_dir, "refreshed")
