@@ -12,6 +12,7 @@ SCHEMAS = {
     "bought_together": "stock_code_a string, stock_code_b string, orders_both bigint, orders_a bigint, orders_b bigint, lift double",
     "cohort_retention": "cohort_month string, months_since int, customers bigint, revenue decimal(38,2), retention_pct decimal(38,2)",
     "net_sales": "invoice_no string, stock_code string, customer_id int, invoice_ts timestamp, quantity int, unit_price double, units_cancelled int, net_total decimal(28,2)",
+    "price_history": "stock_code string, valid_from date, valid_to date, price decimal(18,4)",
     "refresh_reports": "report string, position int, field string, value string",
     "order_intervals_by_customer": "customer_id int, orders bigint, median_gap_days double, longest_gap_days int",
     "product_rfm": "stock_code string, recency_days int, frequency bigint, monetary decimal(38,2)",

@@ -66,6 +66,24 @@ def _kpis(sums: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def uncounted(lines: DataFrame, store: str) -> tuple[DataFrame, list[str], int]:
+    """The lines of sources that a store doesn't hold yet, those sources, and the store's version."""
+    spark = lines.sparkSession
+    spark.createDataFrame([], _SOURCES).write.mode("ignore").parquet(f"{store}/sources")
+    counted = spark.read.schema(_SOURCES).parquet(f"{store}/sources")
+    version = counted.agg(F.max("version")).first()[0] or 0
+    new = [r.source for r in lines.select("source").distinct().join(counted, "source", "left_anti").collect()]
+    # A list of names prunes the folders that are read, where lines are stored by source.
+    return (lines.where(F.col("source").isin(new)) if new else lines.where("false")), new, version
+
+
+def mark_counted(spark: SparkSession, store: str, sources: list[str], version: int) -> None:
+    """Complete a version of a store, which now holds these sources. Without any, the version before stays."""
+    if sources:
+        names = spark.createDataFrame([(source, version) for source in sources], _SOURCES)
+        names.coalesce(1).write.mode("append").parquet(f"{store}/sources")
+
+
 def refresh_reports(lines: DataFrame, store: str, output_dir: str, top: int = reports.DEFAULT_TOP) -> list[str]:
     """Add the lines of new sources to the stored sums and save all nine reports anew.
 
@@ -74,12 +92,7 @@ def refresh_reports(lines: DataFrame, store: str, output_dir: str, top: int = re
     new sources. Only one refresh at a time may use a store.
     """
     spark = lines.sparkSession
-    spark.createDataFrame([], _SOURCES).write.mode("ignore").parquet(f"{store}/sources")
-    counted = spark.read.schema(_SOURCES).parquet(f"{store}/sources")
-    version = counted.agg(F.max("version")).first()[0] or 0
-    new = [r.source for r in lines.select("source").distinct().join(counted, "source", "left_anti").collect()]
-    # A list of names prunes the folders that are read, where lines are stored by source.
-    fresh = lines.where(F.col("source").isin(new)) if new else lines.where("false")
+    fresh, new, version = uncounted(lines, store)
     sales = fresh.where(valid_sale())
     parts = {name: _summed(sales, keys) for name, keys in SUMS.items()}
     parts["lines"] = fresh.agg(
@@ -107,9 +120,7 @@ def refresh_reports(lines: DataFrame, store: str, output_dir: str, top: int = re
         },
         output_dir,
     )
-    if new:
-        names = spark.createDataFrame([(source, version + 1) for source in new], _SOURCES)
-        names.coalesce(1).write.mode("append").parquet(f"{store}/sources")
+    mark_counted(spark, store, new, version + 1)
     return new
 
 

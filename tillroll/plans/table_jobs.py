@@ -9,11 +9,14 @@ back.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import behaviour, cleaning, measures, presentation, reports, returns, segments
 from tillroll.plans import imports, refresh
+from tillroll.plans import price_history as prices
 from tillroll.plans.batch_run import run_reports, staged_typed_lines
 from tillroll.plans.dashboard import save_dashboard
 from tillroll.schema import HOME_COUNTRY, RAW_SCHEMA
@@ -276,17 +279,29 @@ def net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.net_sales(cleaning.enrich_lines(raw_lines(spark, tables_dir)))
 
 
+def _stored_then_landed(spark: SparkSession, tables_dir: str, folder: str) -> Iterator[DataFrame]:
+    """Typed lines with their source: those of the batch table, then those of the landed files that were loaded."""
+    yield cleaning.enrich_lines(raw_lines(spark, tables_dir)).withColumn("source", F.lit("stored lines"))
+    imports.load_landed_files(read_table(spark, tables_dir, "line_drops"), folder)
+    yield spark.read.parquet(f"{folder}/lines").withColumnRenamed("drop_file", "source")
+
+
 def refresh_reports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """All fields of the saved reports, after the stored lines and then the landed files were counted."""
     folder = _folder(spark, output_dir, "refreshed")
-    history = cleaning.enrich_lines(raw_lines(spark, tables_dir)).withColumn("source", F.lit("stored lines"))
-    refresh.refresh_reports(history, f"{folder}/sums", f"{folder}/reports")
-    imports.load_landed_files(read_table(spark, tables_dir, "line_drops"), f"{folder}/landed")
-    landed = spark.read.parquet(f"{folder}/landed/lines").withColumnRenamed("drop_file", "source")
-    refresh.refresh_reports(landed, f"{folder}/sums", f"{folder}/reports")
+    for lines in _stored_then_landed(spark, tables_dir, f"{folder}/landed"):
+        refresh.refresh_reports(lines, f"{folder}/sums", f"{folder}/reports")
     return refresh.report_fields(spark, f"{folder}/reports")
 
 
+def price_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Periods at one price of every product, after the stored lines and then the landed files were added."""
+    folder = _folder(spark, output_dir, "prices")
+    for lines in _stored_then_landed(spark, tables_dir, f"{folder}/landed"):
+        prices.update_prices(lines, folder)
+    return prices.read_periods(spark, folder)
+
+
 def import_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of source files that were not imported, with the reason."""
     return imports.import_source_files(read_table(spark, tables_dir, "csv_text"), fresh_dir(spark, "imported"))
