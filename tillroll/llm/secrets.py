@@ -14,6 +14,7 @@ models are one table of character pairs of fixed size.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +38,11 @@ MIN_BITS = 24
 #: Random strings of each kind to train on, and documents to take identifiers from, about.
 SAMPLE_ROWS = 500
 
-_SPANS = "array<struct<start:int,kind:int,end:int>>"
+#: Matches whose results are put together at a time. Appending to an array copies it, so this keeps it short.
+BLOCK = 128
+
+_SPAN = "struct<start:int,kind:int,end:int>"
+_SPANS = f"array<{_SPAN}>"
 
 
 def _place(token: Column, i: Column) -> Column:
@@ -124,6 +129,32 @@ def labelled_samples(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
     return drawn.union(numbers).union(names)
 
 
+def _in_turn(values: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Go through an array with a place in the text, ``at``, and a growing array of results, ``out``.
+
+    ``step`` returns both anew for a value. Takes time in proportion to the array's length.
+    """
+    state, blocks = f"struct<at:int,out:array<{kind}>>", f"struct<at:int,out:array<array<{kind}>>>"
+
+    def begin(at: Column, type_: str) -> Column:
+        return F.struct(at.alias("at"), F.array().alias("out")).cast(type_)
+
+    def block(values: Column, whole: Column, start: Column) -> Column:
+        part = F.aggregate(F.slice(values, start, BLOCK), begin(whole["at"], state), lambda s, x: step(s, x).cast(state))
+        return let(part, lambda p: F.struct(p["at"].alias("at"), F.array_append(whole["out"], p["out"]).alias("out")).cast(blocks))
+
+    def all_blocks(values: Column) -> Column:
+        starts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(BLOCK)))
+        return F.aggregate(
+            F.coalesce(starts, F.array().cast("array<int>")), begin(F.lit(0), blocks), lambda s, i: block(values, s, i)
+        )
+
+    return let(
+        let(values, all_blocks),
+        lambda s: F.struct(s["at"].alias("at"), F.flatten(s["out"]).alias("out")),
+    )
+
+
 def _spans(text: Column, pattern: str, kind: str, holds=None) -> Column:
     """Spans of all matches from left to right; ``holds`` drops some of them by their text.
 
@@ -134,17 +165,16 @@ def _spans(text: Column, pattern: str, kind: str, holds=None) -> Column:
     def placed(matches: Column) -> Column:
         gaps = F.split(text, pattern)
         lengths = F.zip_with(matches, gaps, lambda m, gap: F.struct(F.length(gap).alias("gap"), F.length(m).alias("match"), (holds(m) if holds else F.lit(True)).alias("holds")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
         def step(state: Column, x: Column) -> Column:
             begin = state["at"] + x["gap"]
             span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (begin + x["match"]).alias("end"))
-            spans = F.when(x["holds"], F.array_append(state["spans"], span)).otherwise(state["spans"])
-            return F.struct((begin + x["match"]).alias("at"), spans.alias("spans")).cast(f"struct<at:int,spans:{_SPANS}>")
+            spans = F.when(x["holds"], F.array_append(state["out"], span)).otherwise(state["out"])
+            return F.struct((begin + x["match"]).alias("at"), spans.alias("out"))
 
         # The text after the last match has no match beside it.
         whole = F.filter(lengths, lambda x: x["match"].isNotNull())
-        return F.aggregate(whole, start.cast(f"struct<at:int,spans:{_SPANS}>"), step)["spans"]
+        return _in_turn(whole, _SPAN, step)["out"]
 
     found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
@@ -177,19 +207,17 @@ def span_list(spans: Column) -> Column:
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with every span, or run of overlapping spans, replaced by the mark."""
-    state_type = "struct<at:int,parts:array<string>>"
 
     def step(state: Column, span: Column) -> Column:
         before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        fresh = F.array_append(F.array_append(state["parts"], before), F.lit(mark))
+        fresh = F.array_append(F.array_append(state["out"], before), F.lit(mark))
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when((span["start"] >= state["at"]), fresh).otherwise(state["parts"]).alias("parts"),
-        ).cast(state_type)
+            F.when((span["start"] >= state["at"]), fresh).otherwise(state["out"]).alias("out"),
+        )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")).cast(state_type)
     cut = let(
-        F.aggregate(spans, start, step),
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))),
+        _in_turn(spans, "string", step),
+        lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))),
     )
     return F.when(F.size(spans) > 0, cut).otherwise(text)
