@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+from tillroll.plans import imports
 from tillroll.plans.imports import import_source_files, load_landed_files
 from tillroll.schema import CSV_HEADER, RAW_SCHEMA
 
@@ -16,7 +17,8 @@ def drop(name, hour, invoice, quantity=1, description="MUG"):
     return (name, when, invoice, "10001", description, quantity, "2024-05-01 08:00:00", 2.5, None, "France")
 
 
-def test_each_content_is_loaded_once(spark, tmp_path):
+def test_each_content_is_loaded_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(imports, "LINES_PER_TASK", 2)  # the larger files are written in parts
     first = [drop("a.csv", 1, "1"), drop("a.csv", 1, "2"), drop("a.csv", 1, "2"), drop("_c.csv", 2, "9")]
     later = [
         *(drop("b.csv", 3, i) for i in ("2", "1", "2")),
@@ -57,6 +59,7 @@ def test_faulty_lines_are_kept_apart(spark, tmp_path):
         ('1,10001,"MUG, ""BLUE""",2,2024-05-01 08:00:00,2.5,7,France', None),
         (" 1 ,10001,,,,,,", None),
         ("   ", None),
+        ("\t", None),
         ("1,10001,MUG,2,2024-05-01 08:00:00", "field_count"),
         ("1,10001,MUG,2,2024-05-01 08:00:00,2.5,7,France,", "field_count"),
         ("1,10001,MUG,12a,never,2.5,7,France", "bad_number"),

@@ -15,6 +15,9 @@ from tillroll.functions.money import money_or_zero
 from tillroll.operators.cleaning import enrich_lines, valid_sale
 from tillroll.schema import CSV_READ_OPTIONS, RAW_COLUMNS, RAW_SCHEMA
 
+#: Lines of a landed file that a task writes, about.
+LINES_PER_TASK = 1_000_000
+
 _DONE_FILES = (
     "drop_file string, landed_at timestamp, content string, lines bigint, revenue decimal(38,2), status string"
 )
@@ -57,10 +60,13 @@ def load_landed_files(drops: DataFrame, folder: str) -> DataFrame:
         .withColumn("status", F.when(F.col("place") == 1, "loaded").otherwise("resent"))
         .drop("place")
     )
+    # A large file is written by several tasks.
+    loaded = judged.where("status = 'loaded'").select("drop_file", F.ceil(F.col("lines") / LINES_PER_TASK).alias("tasks"))
     (
         lines.drop("dropped_at", *prints)
-        .join(judged.where("status = 'loaded'").select("drop_file"), "drop_file", "left_semi")
-        .repartition("drop_file")
+        .join(loaded, "drop_file")
+        .repartition("drop_file", F.pmod(F.xxhash64(*RAW_COLUMNS), "tasks"))
+        .drop("tasks")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("drop_file")
@@ -86,7 +92,8 @@ def import_source_files(text: DataFrame, folder: str) -> DataFrame:
     spark = text.sparkSession
     as_text = ", ".join(f"{c} string" for c in RAW_COLUMNS)
     options = CSV_READ_OPTIONS | {"columnNameOfCorruptRecord": "torn"}
-    lines = text.where((F.col("line_no") > 1) & (F.trim("line") != ""))
+    # Blank is what the CSV reader skips: nothing but spaces and control characters.
+    lines = text.where((F.col("line_no") > 1) & F.col("line").rlike(r"[^\x00-\x20]"))
     parsed = lines.select(
         "file_name",
         "line_no",
