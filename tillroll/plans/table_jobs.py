@@ -14,7 +14,17 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import behaviour, cleaning, measures, presentation, reports, returns, segments
+from tillroll.operators import (
+    behaviour,
+    cleaning,
+    forecast,
+    measures,
+    presentation,
+    recommendations,
+    reports,
+    returns,
+    segments,
+)
 from tillroll.plans import imports, refresh
 from tillroll.plans import price_history as prices
 from tillroll.plans.batch_run import run_reports, staged_typed_lines
@@ -268,6 +278,20 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.customer_segments(spark.read.parquet(path))
 
 
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected revenue per product for the coming weeks, and the same for past weeks as a test."""
+    path = fresh_dir(spark, "weeks")
+    forecast.weekly_revenue(sales(spark, tables_dir)).write.parquet(path)
+    return forecast.revenue_forecast(spark.read.parquet(path))
+
+
+def customer_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products that each known customer is likely to buy next, and a test on the latest purchases."""
+    path = fresh_dir(spark, "purchases")
+    recommendations.purchase_days(sales(spark, tables_dir)).write.parquet(path)
+    return recommendations.customer_recommendations(spark.read.parquet(path))
+
+
 def load_landed_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Status of every landed file after its lines were added to the stored table."""
     folder = _folder(spark, output_dir, "loaded")
