@@ -43,6 +43,38 @@ def test_links_of_a_region_larger_than_all_leaves(spark, monkeypatch):
     assert sum(got.values()) >= 0.98 * count.sum()
 
 
+def test_every_length_is_searched(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "LEAF_ROWS", 60)
+    random = np.random.default_rng(6)
+    vectors = [v for size, n in ((24, 400), (16, 300), (2, 1)) for v in random.standard_normal((n, size)) for _ in range(2)]
+    near = [(v * (1 + 0.05 * (i % 2) * random.standard_normal(len(v)))).tolist() for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(list(enumerate(near)), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.component_id for r in near_vectors.near_vectors(table).collect()}
+    assert np.mean([got[i] == i - i % 2 for i in range(len(near))]) > 0.99
+    assert got[1401] == 1400
+
+
+def test_a_deep_forest_finds_links_at_the_threshold():
+    """With 17 levels, as for 100 million vectors, few links just above the threshold are missed."""
+    random = np.random.default_rng(7)
+
+    def unit(vectors):
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    sample, a, aside = (unit(random.standard_normal((n, 64))) for n in (20_000, 3_000, 3_000))
+    aside = unit(aside - (aside * a).sum(axis=1, keepdims=True) * a)
+    b = 0.951 * a + (1 - 0.951**2) ** 0.5 * aside
+    found, size = np.zeros(len(a), bool), 0
+    for seed in range(near_vectors.trees_needed(17, 0.95)):
+        tree = near_vectors.grow(sample, 17, seed, 0.95)
+        row, leaf, own = near_vectors.leaves(a, tree)
+        home = leaf[own][np.argsort(row[own])]
+        found |= near_vectors.reaches(b @ tree.directions.T, home, tree)
+        size += sum(part.nbytes for part in tree)
+    assert found.mean() >= 0.98
+    assert size < 4_000_000
+
+
 def test_codes_miss_no_link():
     random = np.random.default_rng(5)
     some = random.standard_normal((200, 16))

@@ -13,16 +13,21 @@ listing pairs, and a leaf returns one row for each of its vectors.
 Scale: equal vectors are reduced to one first. The trees move codes of one byte
 a number. Within a leaf, the codes rule out the vectors that can't have a link
 there, by a bound on their rounding error; whole vectors follow for the others
-only, and links are decided on those. Splits are learned from a bounded
-sample; the number of levels grows with the table, so leaves keep their size.
+only, and links are decided on those. Levels are added as the table grows, so
+that leaves keep their size, and trees with them, so that as many links are
+found. Splits are learned from a bounded sample: one for each node in the upper
+levels, and below those one for each region and level. So a tree has a few
+thousand numbers at most, however many leaves.
+
 A region where many vectors link with each other is not split, as each of them
-has to count the others. Its leaf is dealt out to blocks, and any two blocks are
-compared in a task of their own.
+has to count the others. Leaves that are large nevertheless are dealt out to
+blocks by their true size, and any two blocks are compared in a task of their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,21 +35,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.hashing import mixed
 from tillroll.llm.staging import staged
 
-TREES = 10
+#: Trees of a table with more than one leaf, at least, and the part of links at
+#: the threshold that all trees together may miss.
+TREES, MISSED = 10, 0.005
 LEAF_ROWS = 1_000
-#: Part of the vectors that a split sends to both sides.
+#: Part of the vectors that a split of the upper levels sends to both sides.
 OVERLAP = 0.05
-#: Vectors that the splits are learned from, about.
-SAMPLE_ROWS = 20_000
+#: Vectors of each length that the splits are learned from, about, and the level
+#: from which on regions aren't told apart further, so that each has enough of them.
+SAMPLE_ROWS, REGION_LEVEL = 20_000, 7
 BLOCK = 1_024
 #: Part of a region's pairs that are links, from which on it is not split. It is
 #: told from so many sample vectors at least, and at most.
 DENSE, LEAST_TOLD, MOST_TOLD = 0.1, 8, 400
 
-Tree = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+class Tree(NamedTuple):
+    """Directions by level; by split its middle and the bounds of its overlap.
+
+    Node 1 is the root; node n has the children 2n and 2n + 1.
+    """
+
+    directions: np.ndarray
+    middle: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+def trees_needed(levels: int, similarity: float) -> int:
+    """Trees that find all but ``MISSED`` of the links at the threshold, without counting on overlap.
+
+    A split parts two vectors with the probability of their angle over 180 degrees.
+    """
+    if not levels:
+        return 1
+    together = (1 - np.arccos(similarity) / np.pi) ** levels
+    return TREES if together == 1 else max(TREES, int(np.ceil(np.log(MISSED) / np.log1p(-together))))
+
+
+def _split(node: np.ndarray | int, level: int) -> np.ndarray | int:
+    """Where the split of a node is kept: below the region level, nodes of a region share one."""
+    below = max(0, level - REGION_LEVEL)
+    return (node >> below) + (below << REGION_LEVEL)
 
 
 def _dense(vectors: np.ndarray, similarity: float) -> bool:
@@ -53,40 +87,37 @@ def _dense(vectors: np.ndarray, similarity: float) -> bool:
     return n >= LEAST_TOLD and (some @ some.T >= similarity).sum() - n >= DENSE * n * (n - 1)
 
 
-def grow(sample: np.ndarray, levels: int, seed: int, similarity: float, count: int) -> Tree:
-    """Directions by level, by node the split and the bounds of its overlap, and by leaf its blocks.
-
-    Node 1 is the root; node n has the children 2n and 2n + 1. All vectors of a
-    node that is not split go to the first child. ``count`` vectors are expected.
-    """
+def grow(sample: np.ndarray, levels: int, seed: int, similarity: float) -> Tree:
+    """A tree whose splits halve the sample; all vectors of a region that is not split go to the first child."""
     random = np.random.default_rng(seed)
     directions = random.standard_normal((levels, sample.shape[1]))
-    middle, low, high = np.zeros((3, 1 << levels))
+    middle, low, high = np.zeros((3, _split(2 << levels, levels) + 1))
     node = np.ones(len(sample), np.int64)
     for level in range(levels):
         along = sample @ directions[level]
-        for n in range(1 << level, 2 << level):
-            values = along[node == n]
-            if _dense(sample[node == n], similarity):
-                low[n] = middle[n] = high[n] = np.inf
-            elif len(values):
-                quantiles = np.quantile(values, [0.5 - OVERLAP / 2, 0.5, 0.5 + OVERLAP / 2])
+        region = node >> max(0, level - REGION_LEVEL)
+        order = np.argsort(region, kind="stable")
+        names, starts = np.unique(region[order], return_index=True)
+        for name, rows in zip(names, np.split(order, starts[1:])):
+            at = name + (max(0, level - REGION_LEVEL) << REGION_LEVEL)
+            whole = middle[name] == np.inf if level > REGION_LEVEL else _dense(sample[rows], similarity)
+            if whole:
+                low[at] = middle[at] = high[at] = np.inf
+            else:
+                overlap = OVERLAP / 2 if level <= REGION_LEVEL else 0
                 # Not on a vector itself: rounding must not send it to another side later.
-                low[n], middle[n], high[n] = quantiles + 1e-9
-        node = 2 * node + (along >= middle[node])
-    rows = np.bincount(node, minlength=2 << levels) * (count / len(sample))
-    blocks = np.where(rows > 2 * LEAF_ROWS, np.ceil(rows / LEAF_ROWS), 1).astype(np.int64)
-    return directions, middle, low, high, blocks
+                low[at], middle[at], high[at] = np.quantile(along[rows], [0.5 - overlap, 0.5, 0.5 + overlap]) + 1e-9
+        node = 2 * node + (along >= middle[_split(node, level)])
+    return Tree(directions, middle, low, high)
 
 
 def leaves(vectors: np.ndarray, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, leaf and whether it is the row's own leaf, for every leaf that a row reaches."""
-    directions, middle, low, high, _ = tree
     row, node, own = np.arange(len(vectors)), np.ones(len(vectors), np.int64), np.ones(len(vectors), bool)
-    for direction in directions:
-        along = (vectors @ direction)[row]
-        right = along >= middle[node]
-        both = (along >= low[node]) & (along < high[node])
+    for level, direction in enumerate(tree.directions):
+        along, at = (vectors @ direction)[row], _split(node, level)
+        right = along >= tree.middle[at]
+        both = (along >= tree.low[at]) & (along < tree.high[at])
         row, own, node = (
             np.concatenate([row, row[both]]),
             np.concatenate([own, np.zeros(both.sum(), bool)]),
@@ -97,12 +128,12 @@ def leaves(vectors: np.ndarray, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.
 
 def reaches(along: np.ndarray, leaf: np.ndarray, tree: Tree) -> np.ndarray:
     """Whether vectors, given by their projections, reach the leaf named for each."""
-    directions, _, low, high, _ = tree
+    levels = len(tree.directions)
     found = np.ones(len(leaf), bool)
-    for level in range(len(directions)):
-        below = leaf >> (len(directions) - level - 1)
-        node = below >> 1
-        found &= np.where(below & 1, along[:, level] >= low[node], along[:, level] < high[node])
+    for level in range(levels):
+        below = leaf >> (levels - level - 1)
+        at = _split(below >> 1, level)
+        found &= np.where(below & 1, along[:, level] >= tree.low[at], along[:, level] < tree.high[at])
     return found
 
 
@@ -118,39 +149,53 @@ def _codes(vectors: np.ndarray) -> np.ndarray:
     return np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)
 
 
-def tiles(ids: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, its block and the other block, for every pair of blocks that a row belongs to."""
-    row = np.repeat(np.arange(len(ids)), blocks)
-    other = np.arange(len(row)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-    block = (mixed(ids.astype(np.int64).view(np.uint64)) % blocks.astype(np.uint64)).astype(np.int64)
-    return row, block[row], other
+def _routed(forests: dict[int, list[Tree]]):
+    """Every leaf that a vector reaches, in all trees for its length."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column("length").to_numpy()
+            for length in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == length))
+                vectors = _matrix(part.column("embedding"))
+                codes = pa.array([code.tobytes() for code in _codes(vectors)], pa.binary())
+                for number, tree in enumerate(forests[length]):
+                    row, leaf, own = leaves(vectors, tree)
+                    at = pa.array(row)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            part.column("length").take(at),
+                            pa.array(np.full(len(row), number, np.int32)),
+                            pa.array(leaf),
+                            pa.array(own),
+                            part.column("vec_id").take(at),
+                            codes.take(at),
+                        ],
+                        ["length", "tree", "leaf", "own", "vec_id", "code"],
+                    )
+
+    return run
+
 
+def _leaf_sizes(forests: dict[int, list[Tree]]):
+    """Rows of every leaf, added up for each batch."""
 
-def _routed(trees: list[Tree]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            vectors = _matrix(batch.column("embedding"))
-            codes = pa.array([code.tobytes() for code in _codes(vectors)], pa.binary())
-            for number, tree in enumerate(trees):
-                row, leaf, own = leaves(vectors, tree)
-                at, block, other = tiles(batch.column("vec_id").to_numpy()[row], tree[4][leaf])
-                row, leaf, own = row[at], leaf[at], own[at]
-                at = pa.array(row)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.full(len(row), number, np.int32)),
-                        pa.array(leaf),
-                        pa.array(np.minimum(block, other)),
-                        pa.array(np.maximum(block, other)),
-                        pa.array(block),
-                        pa.array(own),
-                        batch.column("vec_id").take(at),
-                        codes.take(at),
-                    ],
-                    ["tree", "leaf", "low", "high", "block", "own", "vec_id", "code"],
-                )
+            lengths = batch.column("length").to_numpy()
+            for length in np.unique(lengths):
+                vectors = _matrix(batch.column("embedding").filter(pa.array(lengths == length)))
+                for number, tree in enumerate(forests[length]):
+                    leaf, rows = np.unique(leaves(vectors, tree)[1], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.full(len(leaf), length, np.int32)),
+                            pa.array(np.full(len(leaf), number, np.int32)),
+                            pa.array(leaf),
+                            pa.array(rows.astype(np.int64)),
+                        ],
+                        ["length", "tree", "leaf", "rows"],
+                    )
 
     return run
 
@@ -182,14 +227,14 @@ def _screened(similarity: float):
     return run
 
 
-def _linked(trees: list[Tree], similarity: float):
+def _linked(forests: dict[int, list[Tree]], similarity: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("vec_id")
         ids, own, copies, block = (table[c].to_numpy() for c in ("vec_id", "own", "copies", "block"))
         one_block = table["low"][0] == table["high"][0]
-        number = table["tree"][0].as_py()
+        trees = forests[table["length"][0].as_py()][: table["tree"][0].as_py()]
         vectors = _matrix(table["embedding"].combine_chunks())
-        along = [vectors @ tree[0].T for tree in trees[:number]]
+        along = [vectors @ tree.directions.T for tree in trees]
         homes = [_own_leaf(a, tree) for a, tree in zip(along, trees)]
         group, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         for start in range(0, len(ids), BLOCK):
@@ -219,46 +264,79 @@ def _runs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
 def _own_leaf(along: np.ndarray, tree: Tree) -> np.ndarray:
     node = np.ones(len(along), np.int64)
     for level in range(along.shape[1]):
-        node = 2 * node + (along[:, level] >= tree[1][node])
+        node = 2 * node + (along[:, level] >= tree.middle[_split(node, level)])
     return node
 
 
-def near_vectors(vectors: DataFrame, similarity: float = 0.95, trees: int = TREES, seed: int = 0) -> DataFrame:
-    """Link embeddings whose cosine, in double precision, is ``similarity`` or more.
+def _forests(classes: DataFrame, similarity: float, seed: int) -> dict[int, list[Tree]]:
+    """Trees for every length of vectors, as many and as deep as its rows need."""
+    forests = {}
+    for length, count in classes.groupBy("length").count().collect():
+        levels = max(0, int(np.ceil(np.log2(count / LEAF_ROWS))))
+        sample = np.zeros((1, length))
+        if levels:
+            drawn = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40)) < int(min(1.0, SAMPLE_ROWS / count) * (1 << 40))
+            some = classes.where((F.col("length") == length) & drawn).select("embedding").toArrow()
+            sample = _matrix(some["embedding"].combine_chunks())
+        forests[length] = [grow(sample, levels, seed + i, similarity) for i in range(trees_needed(levels, similarity))]
+    return forests
+
+
+def near_vectors(vectors: DataFrame, similarity: float = 0.95, seed: int = 0) -> DataFrame:
+    """Link embeddings of one length whose cosine, in double precision, is ``similarity`` or more.
 
     Takes ``vec_id`` and ``embedding`` (an array of numbers); further columns are
     ignored. Returns per row ``vec_id``, ``n_links`` (other rows linked to it),
     ``component_id`` (the smallest ``vec_id`` that links lead to) and ``kept``
     (true for that row). A vector links with nothing if it is null, zero or
-    empty, holds a null or non-finite number, or differs in length from most.
+    empty, or holds a null or non-finite number. Vectors of different lengths
+    are never linked.
     """
-    spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    sound = rows.where(finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    length = sound.agg(F.mode(F.size("embedding"))).first()[0] or 0
-    sound = sound.where(F.size("embedding") == length)
+    usable = finite & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
+    sound = rows.where(usable)
     same = [F.xxhash64("embedding").alias("print"), F.hash("embedding").alias("print2")]
     classes = staged(
-        sound.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors"
+        sound.groupBy("embedding")
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+        .withColumn("length", F.size("embedding")),
+        "vectors",
+    )
+    forests = _forests(classes, similarity, seed)
+    leaf = ["length", "tree", "leaf"]
+    large = staged(
+        classes.mapInArrow(_leaf_sizes(forests), "length int, tree int, leaf long, rows long")
+        .groupBy(*leaf)
+        .agg(F.ceil(F.sum("rows") / LEAF_ROWS).cast("int").alias("blocks"))
+        .where("blocks > 2"),
+        "large",
     )
-    count = classes.count()
-    share = min(1.0, SAMPLE_ROWS / max(1, count))
-    drawn = classes.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share * 1_000_000)
-    sample = drawn.select("embedding").toArrow()["embedding"].combine_chunks()
-    levels = max(0, int(np.ceil(np.log2(max(1, count) / LEAF_ROWS))))
-    forest = [grow(_matrix(sample), levels, seed + i, similarity, count) for i in range(trees)] if len(sample) else []
-    place = "tree int, leaf long, low long, high long, block long, own boolean, vec_id long"
+    blocks = F.coalesce("blocks", F.lit(1))
+    block = F.pmod(F.xxhash64("vec_id"), blocks).cast("int")
+    tile = [*leaf, "low", "high"]
+    place = "length int, tree int, leaf long, low int, high int, block int, own boolean, vec_id long"
     near = staged(
-        classes.mapInArrow(_routed(forest), f"{place}, code binary")
-        .groupBy("tree", "leaf", "low", "high")
+        classes.mapInArrow(_routed(forests), "length int, tree int, leaf long, own boolean, vec_id long, code binary")
+        .join(large, leaf, "left")
+        .select(*leaf, "own", "vec_id", "code", block.alias("block"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select(
+            *leaf,
+            F.least("block", "other").alias("low"),
+            F.greatest("block", "other").alias("high"),
+            "block",
+            "own",
+            "vec_id",
+            "code",
+        )
+        .groupBy(*tile)
         .applyInArrow(_screened(similarity), place),
         "near",
     )
     links = staged(
-        near.join(classes, "vec_id")
-        .groupBy("tree", "leaf", "low", "high")
-        .applyInArrow(_linked(forest, similarity), "vec_id long, links long, least long"),
+        near.join(classes.drop("length"), "vec_id")
+        .groupBy(*tile)
+        .applyInArrow(_linked(forests, similarity), "vec_id long, links long, least long"),
         "leaves",
     )
     found = (
@@ -273,9 +351,6 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, trees: int = TREE
         )
     )
     linked = sound.select("vec_id", *same).join(found, ["print", "print2"]).select("vec_id", "n_links", "component_id")
-    alone = vectors.select(F.col("vec_id").cast("long"), "embedding").where(
-        ~F.coalesce(finite & F.exists("embedding", lambda x: x != 0) & (F.size("embedding") == length), F.lit(False))
-        | F.col("vec_id").isNull()
-    )
+    alone = rows.where(~F.coalesce(usable, F.lit(False)))
     every = linked.union(alone.select("vec_id", F.lit(0).cast("long"), "vec_id"))
     return every.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
