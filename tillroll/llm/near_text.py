@@ -55,8 +55,9 @@ TILE_ROWS, TILE_SHINGLES = 1_000, 4_000_000
 MOST_BLOCKS, WAYS, PARTINGS = 8, 3, 3
 #: Shingles that the sets of a tile are compared by at a time.
 COLUMNS = 4_096
-#: Bits of the map that tells the documents in candidate pairs from the others.
-SLOTS = 1 << 25
+#: Bits of the map that tells the documents in candidate pairs from the others,
+#: and how many there are for each such document at least.
+SLOTS, SPREAD = 1 << 25, 8
 
 VALUES = ORDERS * DEPTH
 _FACTORS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) | np.uint64(1)
@@ -188,10 +189,16 @@ def _sets(size: int, marked: np.ndarray):
 
 
 def _wanted_sets(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """Shingle sets of the documents with these ids, and of few others."""
+    """Shingle sets of the documents with these ids, and of few others.
+
+    Where too many ids are wanted for a map of fixed size, the texts are joined to them.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    wanted = ids.distinct()
+    if wanted.count() * SPREAD > SLOTS:
+        texts = texts.join(wanted, "doc_id", "left_semi")
     return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .select("doc_id", "text", _slot("doc_id").alias("slot"))
+        texts.select("doc_id", "text", _slot("doc_id").alias("slot"))
         .mapInArrow(_sets(size, _marked_slots(ids)), "doc_id long, shingles binary")
     )
 

@@ -206,18 +206,33 @@ def span_list(spans: Column) -> Column:
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by the mark."""
+    """The text with every span, or run of overlapping spans, replaced by the mark.
+
+    What stays is cut out in blocks, as Spark looks for a place from the start of a text.
+    """
 
     def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        fresh = F.array_append(F.array_append(state["out"], before), F.lit(mark))
+        before = F.struct(state["at"].alias("start"), span["start"].alias("end"))
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
-            F.when((span["start"] >= state["at"]), fresh).otherwise(state["out"]).alias("out"),
+            F.when(span["start"] >= state["at"], F.array_append(state["out"], before)).otherwise(state["out"]).alias("out"),
         )
 
-    cut = let(
-        _in_turn(spans, "string", step),
-        lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))),
-    )
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+    def part_of(text: Column, stays: Column, begin: Column) -> Column:
+        return F.substring(text, stays["start"] - begin + 1, stays["end"] - stays["start"])
+
+    def block(stays: Column) -> Column:
+        begin, end = F.get(stays, F.lit(0))["start"], F.element_at(stays, -1)["end"]
+        piece = F.substring(text, begin + 1, end - begin)
+        return let(piece, lambda piece: F.transform(stays, lambda x: part_of(piece, x, begin)))
+
+    def joined(stays: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(stays), F.lit(BLOCK))
+        return F.array_join(F.flatten(F.transform(starts, lambda i: let(F.slice(stays, i, BLOCK), block))), mark)
+
+    def with_rest(s: Column) -> Column:
+        rest = F.struct(s["at"].alias("start"), F.length(text).alias("end"))
+        return F.array_append(s["out"], rest)
+
+    stays = let(_in_turn(spans, "struct<start:int,end:int>", step), with_rest)
+    return F.when(F.size(spans) > 0, let(stays, joined)).otherwise(text)

@@ -22,7 +22,8 @@ class WordEncoder:
     """Ids as little-endian 32-bit integers, without special tokens added.
 
     ``path`` names a file of the ``tokenizers`` library whose tokenizer treats
-    the words between white space one by one.
+    the words between white space one by one. One that keeps white space in its
+    tokens is refused.
     """
 
     def __init__(self, path: str):
@@ -30,6 +31,8 @@ class WordEncoder:
 
         tokenizer = Tokenizer.from_file(path)
         self._encode = tokenizer.encode_batch_fast
+        if self._ids([" two  words\n"])[0] != b"".join(self._ids(["two", "words"])):
+            raise ValueError(f"the tokenizer in {path} keeps white space, so words can't be encoded one by one")
         self._mark = self._ids([_MARK])[0]
         self._known: dict[bytes, bytes] = {}
         self._special = [str(t).lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
