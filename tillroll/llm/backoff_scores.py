@@ -1,24 +1,29 @@
 """Score documents by a stupid-backoff language model of the whole corpus.
 
-A word's score is how often it follows the word before it, relative to how
-often that word is followed by any. A pair that no other document holds backs
-off to the word's share of the other documents, times a factor; a word that none
-of them holds counts once. What a document itself holds is no evidence for it,
-so repeats don't raise its score.
-
-Documents are dealt out to slices by their ids. A slice counts its own pairs and
-words and sends each once, with its count, to the partition that the hash of the
-pair or word names. There the counts of all slices are added up. The sums return
-to the slices that asked, are joined to the pairs of every document, and their
+A word's score is how often it follows the two words before it, relative to how
+often these two stand anywhere. Where no other document holds the three
+words, the score backs off to two words and then to the word's share of
+all words, times a factor for each step; a word that no other document holds
+counts once. What a document itself holds is no evidence for it, so repeats
+don't raise its score. ``order`` sets the length of the longest n-grams.
+
+Documents are dealt out to slices by their ids. A slice counts its own n-grams
+and sends each once, with its count, to the partition that the hash of the n-gram
+names. There the counts of all slices are added up. The sums return to the
+slices that asked, are joined to the n-grams of every document, and their
 logarithms are added up.
 
 Scale: slices and partitions keep their size while their number grows with the
-corpus. A pair or word has one row for each slice at most, so even one that
-makes up most of the corpus is a small part of its partition's rows.
+corpus. A slice sends an n-gram once, so even one that makes up most of the
+corpus is a small part of its partition's rows. Each slice has a row for every
+partition, at most as many as it has n-grams; larger slices mean fewer rows,
+and need more memory in each task.
 """
 
 from __future__ import annotations
 
+from math import log
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,64 +33,77 @@ from tillroll.llm.hashing import mixed, word_hashes
 from tillroll.llm.staging import staged
 
 BACKOFF = 0.4
+#: Words in the longest n-grams.
+ORDER = 3
 #: UTF-8 bytes of text that make up a slice, on average.
 SLICE_BYTES = 8 << 20
+#: Bits of a key beyond those that number the corpus' bytes: one n-gram in a million shares its key.
+SPARE_BITS = 20
 
 _COUNTS = pa.schema([("slice", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
 _SUMS = pa.schema([("slice", pa.int64()), ("part", pa.int64()), ("counts", pa.binary())])
 _SCORES = pa.schema(
-    [("doc_id", pa.int64()), ("n_scored", pa.int64()), ("n_backed_off", pa.int64()), ("logs", pa.float64())]
+    [
+        ("doc_id", pa.int64()),
+        ("n_words", pa.int64()),
+        ("n_scored", pa.int64()),
+        ("n_backed_off", pa.int64()),
+        ("logs", pa.float64()),
+    ]
 )
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first: the zeros of small numbers stand together and compress well."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+
+
 class _Slice:
-    """The pairs of some documents: distinct keys of pairs and words, and where each pair finds its own."""
+    """The n-grams of some documents: their distinct keys, ascending, and which of them end at each word."""
 
-    def __init__(self, table: pa.Table, parts: int):
-        self.ids, self.doc = np.unique(table["doc_id"].to_numpy(), return_inverse=True)
+    def __init__(self, table: pa.Table, order: int, bits: int):
+        self.ids, doc = np.unique(table["doc_id"].to_numpy(), return_inverse=True)
         words, bounds = word_hashes(table["text"].combine_chunks(), lower=True)
-        row = np.repeat(np.arange(len(table)), np.diff(bounds))
-        inside = row[1:] == row[:-1]
-        self.doc = self.doc[row[1:][inside]]
-        known, word = np.unique(words, return_inverse=True)
-        self.first, self.second = word[:-1][inside], word[1:][inside]
-        pairs, self.pair = np.unique(self.first * len(known) + self.second, return_inverse=True)
-        a, b = (known[x] for x in np.divmod(pairs, max(1, len(known))))
-        # Words come first, pairs after them.
-        self.keys = np.concatenate([known, mixed(mixed(a) + b)])
-        self.pair += len(known)
-        self.part = (self.keys % np.uint64(parts)).astype(np.int64)
-        self.order = np.argsort(self.part, kind="stable")
-
-    def counts(self) -> np.ndarray:
-        """How often each key occurs; a word counts where another follows it."""
-        return np.bincount(self.first, minlength=len(self.keys)) + np.bincount(self.pair, minlength=len(self.keys))
-
-    def elsewhere(self, sums: np.ndarray, key: np.ndarray) -> np.ndarray:
-        """For every pair of words, how often the key named for it occurs in other documents."""
-        _, own = np.unique(key * len(self.ids) + self.doc, return_inverse=True)
-        return sums[key] - np.bincount(own)[own]
-
-    def shares(self, sums: np.ndarray) -> np.ndarray:
-        """For every pair, how often its second word is followed by another in other documents, 1 at least."""
-        held, own = np.unique(self.first * len(self.ids) + self.doc, return_counts=True)
-        wanted = self.second * len(self.ids) + self.doc
-        at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
-        return np.maximum(sums[self.second] - np.where(held[at] == wanted, own[at], 0), 1)
-
-
-def _counted(parts: int):
+        sizes = np.diff(bounds)
+        self.doc = np.repeat(doc, sizes)
+        #: Words of context that each word has in its text.
+        self.context = np.minimum(np.arange(len(words)) - np.repeat(bounds[:-1], sizes), order - 1)
+        self.ends = [np.flatnonzero(self.context >= k) for k in range(order)]
+        grams, keys = words, [words]
+        for at in self.ends[1:]:
+            grams = mixed(mixed(np.roll(grams, 1)) + words)
+            keys.append(grams[at])
+        self.keys, self.key = np.unique(np.concatenate(keys) >> np.uint64(64 - bits), return_inverse=True)
+
+    def elsewhere(self, sums: np.ndarray) -> list[np.ndarray]:
+        """For each length, how often other documents hold the n-gram that ends at each word."""
+        found = []
+        for at, key in zip(self.ends, np.split(self.key, np.cumsum([len(x) for x in self.ends])[:-1])):
+            _, held, own = np.unique(key * len(self.ids) + self.doc[at], return_inverse=True, return_counts=True)
+            counts = np.zeros(len(self.doc), np.int64)
+            counts[at] = sums[key] - own[held]
+            found.append(counts)
+        return found
+
+
+def _counted(order: int, bits: int, parts: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        found = _Slice(table, parts)
-        part, keys, counts = (x[found.order] for x in (found.part, found.keys, found.counts().astype(np.uint32)))
-        named, starts = np.unique(part, return_index=True)
-        ends = np.append(starts[1:], len(part))
+        found = _Slice(table, order, bits)
+        counts = np.bincount(found.key, minlength=len(found.keys))
+        # Partitions hold ranges of keys of the same width.
+        part = ((found.keys >> np.uint64(bits - 32)) * np.uint64(parts)) >> np.uint64(32)
+        named, starts = np.unique(part.astype(np.int64), return_index=True)
+        ranges = list(zip(starts, np.append(starts[1:], len(part))))
         return pa.table(
             [
                 pa.array(np.full(len(named), key[0].as_py())),
                 pa.array(named),
-                pa.array([keys[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
-                pa.array([counts[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                pa.array([_packed(np.diff(found.keys[a:b], prepend=np.uint64(0))) for a, b in ranges], pa.binary()),
+                pa.array([_packed(counts[a:b]) for a, b in ranges], pa.binary()),
             ],
             schema=_COUNTS,
         )
@@ -95,58 +113,65 @@ def _counted(parts: int):
 
 def _added_up(table: pa.Table) -> pa.Table:
     """The sum over all slices in place of each slice's own count."""
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-    _, key = np.unique(keys, return_inverse=True)
-    sums = np.bincount(key, counts).astype(np.int64)[key]
-    ends = np.cumsum([len(x) // 8 for x in table["keys"].to_pylist()])
-    parts = [x.tobytes() for x in np.split(sums, ends[:-1])]
+    keys = [np.cumsum(_unpacked(x)) for x in table["keys"].to_pylist()]
+    counts = np.concatenate([_unpacked(x) for x in table["counts"].to_pylist()])
+    _, key = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.bincount(key, counts)[key]
+    parts = [_packed(x) for x in np.split(sums, np.cumsum([len(x) for x in keys])[:-1])]
     return pa.table([table["slice"], table["part"], pa.array(parts, pa.binary())], schema=_SUMS)
 
 
-def _scored(parts: int):
+def _scored(order: int, bits: int):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        found = _Slice(table, parts)
-        sums = np.zeros(len(found.keys), np.int64)
-        sums[found.order] = np.frombuffer(b"".join(answers.sort_by("part")["counts"].to_pylist()), np.int64)
-        both, first = found.elsewhere(sums, found.pair), found.elsewhere(sums, found.first)
-        known = both > 0
-        alone = BACKOFF * found.shares(sums)
-        logs = np.log(np.where(known, both, alone)) - np.log(np.where(known, first, 1))
-        columns = [np.bincount(found.doc, w, len(found.ids)) for w in (None, ~known, logs)]
-        return pa.table([pa.array(found.ids), *(pa.array(c.astype(t)) for c, t in zip(columns, ("i8", "i8", "f8")))], schema=_SCORES)
+        found = _Slice(table, order, bits)
+        sums = [_unpacked(x).astype(np.int64) for x in answers.sort_by("part")["counts"].to_pylist()]
+        counts = found.elsewhere(np.concatenate([np.zeros(0, np.int64), *sums]))
+        logs = np.log(np.maximum(counts[0], 1))
+        used = np.zeros(len(logs), np.int64)
+        for k in range(1, order):
+            at = np.flatnonzero(counts[k])
+            logs[at] = np.log(counts[k][at]) - np.log(np.maximum(counts[k - 1][at - 1], counts[k][at]))
+            used[at] = k
+        logs += log(BACKOFF) * (found.context - used)
+        scored = found.context > 0
+        sums = [np.bincount(found.doc, w, len(found.ids)) for w in (None, scored, scored & (used == 0), scored * logs)]
+        return pa.table([pa.array(found.ids), *(pa.array(x.astype(t)) for x, t in zip(sums, ("i8", "i8", "i8", "f8")))], schema=_SCORES)
 
     return run
 
 
-def backoff_scores(docs: DataFrame) -> DataFrame:
+def backoff_scores(docs: DataFrame, order: int = ORDER, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``doc_id``, ``n_scored``, ``n_backed_off`` and ``score`` for every row.
 
     ``score`` is the mean natural logarithm over a text's words but the first,
     A-Z lower-cased; higher means more like the rest of the corpus. It is null
     for a text of fewer than two words, a null text, and a null ``doc_id``.
-    Rows with equal ids are scored as one document.
+    ``n_backed_off`` counts the words scored by their own share alone.
+    Rows with equal ids are scored as one document. ``order`` is 2 or more.
     """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, -(-size // SLICE_BYTES))
+    parts = max(1, -(-size // slice_bytes))
+    bits = min(64, max(32, size.bit_length() + SPARE_BITS))
     sliced = rows.where("doc_id is not null and text is not null").withColumn(
         "slice", F.pmod(F.xxhash64("doc_id"), F.lit(parts))
     )
     sums = (
         sliced.groupBy("slice")
-        .applyInArrow(_counted(parts), "slice long, part long, keys binary, counts binary")
+        .applyInArrow(_counted(order, bits, parts), "slice long, part long, keys binary, counts binary")
         .groupBy("part")
         .applyInArrow(_added_up, "slice long, part long, counts binary")
     )
     scores = staged(
         sliced.groupBy("slice")
         .cogroup(sums.groupBy("slice"))
-        .applyInArrow(_scored(parts), "doc_id long, n_scored long, n_backed_off long, logs double"),
+        .applyInArrow(_scored(order, bits), "doc_id long, n_words long, n_scored long, n_backed_off long, logs double"),
         "scores",
     )
-    total = scores.agg(F.sum("n_scored")).first()[0] or 1
-    share = F.col("n_backed_off") * F.log(F.greatest(total - F.col("n_scored"), F.lit(1)))
+    total = scores.agg(F.sum("n_words")).first()[0] or 0
+    share = F.col("n_backed_off") * F.log(F.greatest(total - F.col("n_words"), F.lit(1)))
     return rows.select("doc_id").join(scores, "doc_id", "left").select(
         "doc_id",
         F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
