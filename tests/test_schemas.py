@@ -27,6 +27,7 @@ SCHEMAS = {
     "customer_rfm_all": "customer_id int, recency_days int, frequency bigint, monetary decimal(38,2)",
     "dashboard_build": "panel string, rows bigint",
     "customer_segments": "customer_id int, recency_days int, frequency bigint, monetary decimal(38,2), segment int",
+    "merge_product_names": "stock_code string, description string, name string, lines bigint, revenue decimal(38,2)",
     "revenue_forecast": "run string, week_start date, stock_code string, expected double, actual decimal(38,2)",
     "customer_recommendations": "run string, customer_id int, position int, stock_code string, bought boolean",
     "load_landed_files": "drop_file string, status string, lines bigint, revenue decimal(38,2)",

@@ -25,7 +25,7 @@ from tillroll.operators import (
     returns,
     segments,
 )
-from tillroll.plans import imports, refresh
+from tillroll.plans import imports, product_names, refresh
 from tillroll.plans import price_history as prices
 from tillroll.plans.batch_run import run_reports, staged_typed_lines
 from tillroll.plans.dashboard import save_dashboard
@@ -278,6 +278,11 @@ def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.customer_segments(spark.read.parquet(path))
 
 
+def merge_product_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name that the product of every stock code and description should have."""
+    return product_names.merge_product_names(sales(spark, tables_dir))
+
+
 def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected revenue per product for the coming weeks, and the same for past weeks as a test."""
     path = fresh_dir(spark, "weeks")
