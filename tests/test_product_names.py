@@ -27,6 +27,7 @@ def test_spellings_of_one_product(spark):
         [
             ("A", "GLASS LANTERN", 50),
             ("A", "glass  lantern", 1),
+            ("A", "CANDLE\u00a0", 70),
             ("A", "GLASS LANTREN", 2),
             ("A", "GLAS LANTREN", 1),
             ("A", "CANDLE", 9),
@@ -44,6 +45,7 @@ def test_spellings_of_one_product(spark):
         ("A", "GLASS LANTREN"): "GLASS LANTERN",
         ("A", "GLAS LANTREN"): "GLASS LANTERN",
         ("A", "CANDLE"): "CANDLE",
+        ("A", "CANDLE\u00a0"): "CANDLE",
         ("B", "GLAS LANTERN"): "GLAS LANTERN",
         ("C", "SET OF 3 MUGS"): "SET OF 3 MUGS",
         ("C", "SET OF 6 MUGS"): "SET OF 6 MUGS",

@@ -49,7 +49,7 @@ def merge_product_names(sales: DataFrame) -> DataFrame:
     sold = described.groupBy("stock_code", "description").agg(
         F.count(F.lit(1)).alias("lines"), money_sum("line_total").alias("revenue")
     )
-    spelling = F.upper(F.regexp_replace("description", r"\s+", " "))
+    spelling = F.upper(F.trim(F.regexp_replace("description", r"(?U)\s+", " ")))
     sold = _stored(sold.withColumn("spelling", spelling), "spellings")
 
     listed = (
