@@ -30,11 +30,10 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def _forms(spelling: Column) -> Column:
-    """Hashes of a spelling and of what is left of it without each of its letters, digits kept apart."""
-    digits = F.regexp_replace(spelling, "[^0-9]", "")
+    """Hashes of a spelling and of what is left of it without each of its letters."""
     places = F.when(F.length(spelling) >= MIN_LENGTH, F.sequence(F.lit(1), F.length(spelling)))
-    shorter = F.transform(places, lambda i: F.xxhash64(digits, F.overlay(spelling, F.lit(""), i, F.lit(1))))
-    return F.array_distinct(F.concat(F.array(F.xxhash64(digits, spelling)), F.coalesce(shorter, F.array().cast("array<bigint>"))))
+    shorter = F.transform(places, lambda i: F.xxhash64(F.overlay(spelling, F.lit(""), i, F.lit(1))))
+    return F.array_distinct(F.concat(F.array(F.xxhash64(spelling)), F.coalesce(shorter, F.array().cast("array<bigint>"))))
 
 
 def merge_product_names(sales: DataFrame) -> DataFrame:
@@ -50,14 +49,16 @@ def merge_product_names(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), money_sum("line_total").alias("revenue")
     )
     spelling = F.upper(F.trim(F.regexp_replace("description", r"(?U)\s+", " ")))
-    sold = _stored(sold.withColumn("spelling", spelling), "spellings")
+    sold = sold.withColumn("spelling", spelling).withColumn("digits", F.regexp_replace("spelling", "[^0-9]", ""))
+    sold = _stored(sold, "spellings")
 
     listed = (
-        sold.groupBy("stock_code", "spelling")
+        sold.groupBy("stock_code", "digits", "spelling")
         .agg(F.sum("revenue").alias("revenue"))
-        .select("stock_code", "spelling", F.struct("revenue", "spelling").alias("best"), F.explode(_forms(F.col("spelling"))).alias("form"))
+        .withColumn("form", F.explode(_forms(F.col("spelling"))))
+        .withColumn("best", F.struct("revenue", "spelling"))
     )
-    alike = Window.partitionBy("stock_code", "form")
+    alike = Window.partitionBy("stock_code", "digits", "form")
     names = _stored(
         listed.withColumn("best", F.max("best").over(alike))
         .groupBy("stock_code", "spelling")
