@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline as pipeline
+from tillroll.llm import packing
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, copies int, copy string, number long"
 
@@ -65,6 +67,13 @@ def test_packing_keeps_all_ids(spark, docs):
     assert len({tuple(r.ids) for r in rows if r.doc_id == 1}) == 2
 
 
+def test_token_ids_travel_compressed():
+    ids = np.random.default_rng(1).zipf(1.5, 2048).clip(0, 49_000).astype("<i4")
+    data = packing._compact(ids.tobytes())
+    assert len(data) < ids.nbytes / 2
+    assert packing._expanded(data, len(ids)).tolist() == ids.tolist()
+
+
 def test_all_stages(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     labels = spark.createDataFrame([(1, 1), (2, 1), (5, 0)], "doc_id long, quality int")

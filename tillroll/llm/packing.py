@@ -28,6 +28,8 @@ SEQUENCE_TOKENS = 2048
 #: Pieces that are packed together, on average.
 GROUP_PIECES = 30_000
 TEXT_BYTES = 2 << 20
+#: Pieces whose ids are unpacked at once.
+ROWS_AT_ONCE = 1000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -58,6 +60,27 @@ def pack(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.array(sequence, np.int64), np.array(offset, np.int64)
 
 
+def _compact(ids: bytes) -> bytes:
+    """Compressed ids, all lowest bytes first: the bytes of one rank are alike, and the highest are zeros."""
+    return pa.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _expanded(data: bytes, length: int) -> np.ndarray:
+    """The ``length`` ids that were made compact."""
+    planes = np.frombuffer(pa.decompress(data, 4 * length, "zstd"), np.uint8)
+    return planes.reshape(4, -1).T.copy().view("<i4").ravel()
+
+
+def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last column, compact ids, as arrays of integers."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.slice(at, ROWS_AT_ONCE)
+            ids = map(_expanded, part.column("ids").to_pylist(), part.column("length").to_pylist())
+            columns = [*part.columns[:-1], pa.array(list(ids), pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, part.schema.names)
+
+
 def _pieces(tokenizer: str, end_id: int, size: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
@@ -81,7 +104,7 @@ def _pieces(tokenizer: str, end_id: int, size: int, with_ids: bool):
                 ]
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
                 if with_ids:
-                    columns.append(pa.array([np.frombuffer(t, "<i4") for t in tokens], pa.list_(pa.int32())))
+                    columns.append(pa.array(map(_compact, tokens), pa.binary()))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -115,7 +138,7 @@ def pack_documents(
     is placed for itself.
     """
     tokenized = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _pieces(tokenizer, end_id, size, with_ids), _PIECES + ", ids array<int>" * with_ids
+        _pieces(tokenizer, end_id, size, with_ids), _PIECES + ", ids binary" * with_ids
     )
     schema = _PIECES
     if with_ids:
@@ -129,4 +152,7 @@ def pack_documents(
         .groupBy("packed_with")
         .applyInArrow(_packed(size), schema + ", sequence_id long, offset long")
     )
-    return placed.join(pieces.select("number", "ids"), "number").drop("number") if with_ids else placed
+    if not with_ids:
+        return placed
+    joined = placed.join(pieces.select("number", "ids"), "number").drop("number")
+    return joined.mapInArrow(_with_ids, _PIECES + ", sequence_id long, offset long, ids array<int>")
