@@ -62,6 +62,27 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
+def _joined(column: pa.ChunkedArray, size: int, change=lambda numbers: numbers) -> np.ndarray:
+    """The numbers of all rows in one array of ``size``, unpacked row by row."""
+    out, at = np.empty(size, np.uint64), 0
+    for row in column:
+        numbers = change(_unpacked(row.as_buffer()))
+        out[at : at + len(numbers)] = numbers
+        at += len(numbers)
+    return out
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, and the place of each key among them, in half the memory of ``np.unique``."""
+    order = np.argsort(keys).astype(np.int32)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    np.not_equal(keys[1:], keys[:-1], out=new[1:])
+    places = np.empty(len(keys), np.int32)
+    places[order] = np.cumsum(new, dtype=np.int32) - 1
+    return keys[new], places
+
+
 class _Slice:
     """The n-grams of some documents: their distinct keys, ascending, and which of them end at each word."""
 
@@ -69,23 +90,28 @@ class _Slice:
         self.ids, doc = np.unique(table["doc_id"].to_numpy(), return_inverse=True)
         words, bounds = word_hashes(table["text"].combine_chunks(), lower=True)
         sizes = np.diff(bounds)
-        self.doc = np.repeat(doc, sizes)
+        self.doc = np.repeat(doc.astype(np.int32), sizes)
         #: Words of context that each word has in its text.
-        self.context = np.minimum(np.arange(len(words)) - np.repeat(bounds[:-1], sizes), order - 1)
-        self.ends = [np.flatnonzero(self.context >= k) for k in range(order)]
+        self.context = np.minimum(np.arange(len(words)) - np.repeat(bounds[:-1], sizes), order - 1).astype(np.int32)
+        self.ends = [np.flatnonzero(self.context >= k).astype(np.int32) for k in range(order)]
         grams, keys = words, [words]
         for at in self.ends[1:]:
             grams = mixed(mixed(np.roll(grams, 1)) + words)
             keys.append(grams[at])
-        self.keys, self.key = np.unique(np.concatenate(keys) >> np.uint64(64 - bits), return_inverse=True)
+        del grams, words
+        for i, part in enumerate(keys):
+            keys[i] = part >> np.uint64(64 - bits)
+        joined = np.concatenate(keys)
+        del keys, part
+        self.keys, self.key = _distinct(joined)
 
     def elsewhere(self, sums: np.ndarray) -> list[np.ndarray]:
         """For each length, how often other documents hold the n-gram that ends at each word."""
         found = []
         for at, key in zip(self.ends, np.split(self.key, np.cumsum([len(x) for x in self.ends])[:-1])):
-            _, held, own = np.unique(key * len(self.ids) + self.doc[at], return_inverse=True, return_counts=True)
+            _, held = _distinct(key.astype(np.int64) * len(self.ids) + self.doc[at])
             counts = np.zeros(len(self.doc), np.int64)
-            counts[at] = sums[key] - own[held]
+            counts[at] = sums[key] - np.bincount(held)[held]
             found.append(counts)
         return found
 
@@ -95,9 +121,13 @@ def _counted(order: int, bits: int, parts: int):
         found = _Slice(table, order, bits)
         counts = np.bincount(found.key, minlength=len(found.keys))
         # Partitions hold ranges of keys of the same width.
-        part = ((found.keys >> np.uint64(bits - 32)) * np.uint64(parts)) >> np.uint64(32)
-        named, starts = np.unique(part.astype(np.int64), return_index=True)
+        part = found.keys >> np.uint64(bits - 32)
+        part *= np.uint64(parts)
+        part >>= np.uint64(32)
+        starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
+        named = part[starts].astype(np.int64)
         ranges = list(zip(starts, np.append(starts[1:], len(part))))
+        del part
         return pa.table(
             [
                 pa.array(np.full(len(named), key[0].as_py())),
@@ -113,19 +143,18 @@ def _counted(order: int, bits: int, parts: int):
 
 def _added_up(table: pa.Table) -> pa.Table:
     """The sum over all slices in place of each slice's own count."""
-    keys = [np.cumsum(_unpacked(x)) for x in table["keys"].to_pylist()]
-    counts = np.concatenate([_unpacked(x) for x in table["counts"].to_pylist()])
-    _, key = np.unique(np.concatenate(keys), return_inverse=True)
-    sums = np.bincount(key, counts)[key]
-    parts = [_packed(x) for x in np.split(sums, np.cumsum([len(x) for x in keys])[:-1])]
+    ends = np.cumsum([len(x.as_buffer()) // 8 for x in table["keys"]])
+    _, key = _distinct(_joined(table["keys"], ends[-1], np.cumsum))
+    sums = np.bincount(key, _joined(table["counts"], ends[-1]))[key]
+    parts = [_packed(x) for x in np.split(sums, ends[:-1])]
     return pa.table([table["slice"], table["part"], pa.array(parts, pa.binary())], schema=_SUMS)
 
 
 def _scored(order: int, bits: int):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
         found = _Slice(table, order, bits)
-        sums = [_unpacked(x).astype(np.int64) for x in answers.sort_by("part")["counts"].to_pylist()]
-        counts = found.elsewhere(np.concatenate([np.zeros(0, np.int64), *sums]))
+        answers = answers.select(["part", "counts"]).sort_by("part")
+        counts = found.elsewhere(_joined(answers["counts"], len(found.keys)).view(np.int64))
         logs = np.log(np.maximum(counts[0], 1))
         used = np.zeros(len(logs), np.int64)
         for k in range(1, order):
