@@ -85,6 +85,19 @@ def test_calendar_reports_need_no_sampling_sort(spark, tables):
 def test_aggregations_combine_before_the_shuffle(spark, tables, name):
     plan = plan_text(getattr(jobs, name)(spark, tables))
     tree = plan.split("\n\n")[0]
+    if name == "product_revenue_all":
+        # Its sales are dealt by product and order first, and combined before the shuffle by product.
+        tree = tree[: tree.rfind("Exchange")]
     first_exchange = tree.rfind("Exchange")
     assert first_exchange > 0 and "HashAggregate" in tree[first_exchange:]
     assert "partial_" in plan
+
+
+def first_shuffle(df) -> str:
+    """What the shuffle next to the scan deals rows by, and into how many parts."""
+    return re.findall(r"Arguments: hashpartitioning\((.*?)\n", plan_text(df))[0]
+
+
+def test_orders_of_a_product_are_told_apart_in_small_shares(spark, tables):
+    dealt = first_shuffle(jobs.product_revenue_all(spark, tables))
+    assert re.match(r"stock_code#\d+, description#\d+, invoice_no#\d+, 8\), REPARTITION_BY_NUM", dealt)

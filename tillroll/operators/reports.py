@@ -1,7 +1,7 @@
 """Revenue breakdowns, rankings, customer RFM and consistency checks over valid sales.
 
 "Revenue" is always the exact ``decimal`` sum of line totals and "orders" the
-exact count of distinct trimmed invoice numbers. Every aggregation is a plain
+exact count of distinct trimmed invoice numbers. Nearly every aggregation is a plain
 ``groupBy``: Spark runs a partial aggregate before the shuffle, so a hot key
 (one product is on a tenth of all lines, the home market on most) sends one
 partial row per map task instead of its lines.
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.counting import approx_distinct
 from tillroll.functions.lines import iso_weekday_of_name, utc_sale_date
 from tillroll.functions.money import money_or_zero, money_sum, rounded_ratio
+from tillroll.functions.slices import in_slices
 from tillroll.operators.cleaning import TYPED_LINES_CTE, valid_sale
 from tillroll.operators.measures import ratio_sql, kpis
 from tillroll.schema import HOME_COUNTRY
@@ -100,8 +101,12 @@ def latest_sale(sales: DataFrame) -> DataFrame:
 
 
 def product_revenue_all(sales: DataFrame) -> DataFrame:
-    """Revenue, units and orders for every (stock code, description) pair."""
-    return sales.groupBy("stock_code", "description").agg(
+    """Revenue, units and orders for every (stock code, description) pair.
+
+    An order seldom has a product twice, so there are about as many orders to tell
+    apart as sales. They are dealt to the tasks by product and order first.
+    """
+    return in_slices(sales, "stock_code", "description", "invoice_no").groupBy("stock_code", "description").agg(
         _revenue(), _units("quantity_sold"), _orders()
     )
 
