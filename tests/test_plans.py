@@ -13,6 +13,7 @@ import pytest
 
 from table_checks import table_set
 from tillroll.plans import table_jobs as jobs
+from tillroll.plans.price_history import price_periods
 
 JOBS = [
     name
@@ -101,3 +102,8 @@ def first_shuffle(df) -> str:
 def test_orders_of_a_product_are_told_apart_in_small_shares(spark, tables):
     dealt = first_shuffle(jobs.product_revenue_all(spark, tables))
     assert re.match(r"stock_code#\d+, description#\d+, invoice_no#\d+, 8\), REPARTITION_BY_NUM", dealt)
+
+
+def test_a_popular_product_is_priced_by_many_tasks(spark):
+    seen = spark.createDataFrame([], "stock_code string, day date, price decimal(18,4), invoice_no string")
+    assert re.match(r"stock_code#\d+, day#\d+, 8\), REPARTITION_BY_NUM", first_shuffle(price_periods(seen)))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lines import utc_sale_date
+from tillroll.functions.slices import in_slices
 from tillroll.operators.cleaning import valid_sales
 from tillroll.plans.refresh import mark_counted, uncounted
 
@@ -25,7 +26,7 @@ def price_periods(seen: DataFrame) -> DataFrame:
     ``seen`` has ``stock_code``, ``day``, ``price`` and ``invoice_no``, repeats allowed.
     A period ends the day before the next begins, the last one is open.
     """
-    orders = seen.distinct().groupBy("stock_code", "day", "price").agg(F.count("*").alias("orders"))
+    orders = in_slices(seen, "stock_code", "day").distinct().groupBy("stock_code", "day", "price").agg(F.count("*").alias("orders"))
     daily = orders.groupBy("stock_code", "day").agg(F.max(F.struct("orders", "price"))["price"].alias("price"))
     # A product has one row a day here, however much it sells.
     in_order = Window.partitionBy("stock_code").orderBy("day")
@@ -50,11 +51,12 @@ def update_prices(lines: DataFrame, store: str) -> list[str]:
     sales = valid_sales(fresh).where("invoice_ts is not null and line_total is not null")
     price = F.col("unit_price").try_cast("decimal(18,4)")
     seen = sales.select("stock_code", utc_sale_date("invoice_ts").alias("day"), price.alias("price"), "invoice_no")
-    seen.distinct().write.mode("overwrite").parquet(f"{path}/version={version + 1}")
+    in_slices(seen, *seen.columns).distinct().write.mode("overwrite").parquet(f"{path}/version={version + 1}")
     # Versions beyond the next one can't be there; a failed one was just replaced.
     stored = spark.read.schema(f"{_SEEN}, version long").parquet(path)
     changed = stored.where(F.col("version") == version + 1).select("stock_code").distinct()
-    periods = price_periods(stored.drop("version").join(changed, "stock_code", "left_semi"))
+    # Broadcast, as a join by product would bring all sales of a popular one to one task.
+    periods = price_periods(stored.drop("version").join(F.broadcast(changed), "stock_code", "left_semi"))
     if version:
         periods = periods.union(read_periods(spark, store).join(changed, "stock_code", "left_anti"))
     periods.write.mode("overwrite").parquet(f"{store}/periods/version={version + 1}")
