@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from table_checks import table_set
 from tillroll.operators import cleaning, measures, presentation, reports
-from tillroll.plans.batch_run import REPORT_NAMES, run_reports
+from tillroll.plans.batch_run import REPORT_NAMES, run_reports, staged_typed_lines
 from tillroll.plans.dashboard import PANEL_NAMES, build_dashboard, save_dashboard
 from tillroll.schema import CSV_HEADER, RAW_SCHEMA
 from tillroll.sources.csv_lines import land_lines, normalise_sheet_rows, read_lines, read_written_lines, write_lines
@@ -219,3 +219,11 @@ def test_quoted_empty_fields(spark, tmp_path):
     assert read_lines(spark, str(tmp_path)).first().description is None
     lines = read_written_lines(spark, str(tmp_path)).first()
     assert (lines.description, lines.invoice_date) == ("", None)
+
+
+def test_lines_are_staged_without_sorting_sales_from_the_rest(spark):
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{table_set('odd')}/invoice_lines.parquet")
+    with staged_typed_lines(spark, raw.repartition(3)) as (typed, sales):
+        assert len(typed.inputFiles()) == 3
+        assert typed.count() == raw.count()
+        assert sales.count() == cleaning.valid_sales(cleaning.enrich_lines(raw)).count()

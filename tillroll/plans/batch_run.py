@@ -2,10 +2,9 @@
 
 The raw lines are typed once, and valid sales are told from the other lines
 once. The columns that the reports need are written as a Parquet table in the
-session's shared checkpoint folder, sales apart from the rest. That cuts the
-lineage: the nine outputs scan a narrow table that is already typed, those over
-sales read nothing else, and a lost executor never forces a re-read of the
-source. The table is removed when the run ends. Every output is rewritten on
+session's shared checkpoint folder, with a mark on sales. That cuts the
+lineage: the nine outputs scan a narrow table that is already typed, and a lost
+executor never forces a re-read of the source. The table is removed when the run ends. Every output is rewritten on
 each run, header-only when empty, as one headed CSV named by the report.
 """
 
@@ -125,12 +124,13 @@ def staged_typed_lines(spark: SparkSession, raw: DataFrame) -> Iterator[tuple[Da
 
     Both are scans of one Parquet table under the shared checkpoint folder, with
     the columns that the reports read. It is written when the block begins, in
-    one pass over ``raw``, and removed when the block ends.
+    one pass over ``raw``, and removed when the block ends. Lines are written as they
+    come: a folder of their own for sales would have every task sort all its lines first.
     """
     folder = fresh_dir(spark, "typed-lines")
     typed = enrich_lines(raw).select(*_STAGED_COLUMNS, F.coalesce(valid_sale(), F.lit(False)).alias("is_sale"))
     schema = typed.schema
-    typed.write.partitionBy("is_sale").parquet(folder)
+    typed.write.parquet(folder)
     try:
         lines = spark.read.schema(schema).parquet(folder)
         yield lines.drop("is_sale"), lines.where("is_sale").drop("is_sale")
