@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from table_checks import table_set
@@ -48,3 +51,24 @@ def test_nearly_as_many_hits_as_popular_products(spark, tables):
     assert all(r.bought is None and r.stock_code not in had[r.customer_id] | later[r.customer_id] for r in rows if r.run == "next")
     yardstick = sum(len(set([c for c in popular if c not in codes][:10]) & later[u]) for u, codes in had.items())
     assert sum(r.bought for r in tested) >= 0.8 * yardstick
+
+
+def test_the_best_of_many_products_are_found_without_sorting_all():
+    rng = np.random.default_rng(0)
+    customers, products, n = 1_000, 8_000, 10
+    # Every product is there three times, so that some tie for the last place.
+    likes, fit = rng.random((customers, 2)), np.tile(rng.random((products // 3 + 1, 2)), (3, 1))[:products]
+    people = pa.table({"customer_id": np.arange(customers), "features": list(likes), "bought": [[c, 7] for c in range(customers)]})
+    codes = [f"{p:05}" for p in range(products)]
+    goods = pa.table({"product": np.arange(products), "stock_code": codes, "share": np.zeros(products), "features": list(fit)})
+
+    start = time.perf_counter()
+    got = recommendations._best(n)(people, goods)
+    taken = time.perf_counter() - start
+    scores = likes @ fit.T
+    scores[np.arange(customers), np.arange(customers)] = scores[:, 7] = -np.inf
+    start = time.perf_counter()
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+    assert taken < (time.perf_counter() - start) / 2
+    assert got["customer_id"].to_pylist() == [c for c in range(customers) for _ in range(n)]
+    assert got["stock_code"].to_pylist() == [codes[p] for p in expected.ravel()]

@@ -65,14 +65,17 @@ def _best(n: int):
             if bought and len(fit):
                 at = order[np.minimum(np.searchsorted(number, bought, sorter=order), len(order) - 1)]
                 scores[row, at[number[at] == bought]] = -np.inf
-        at = np.argsort(-scores, axis=1, kind="stable")[:, :n]
-        best = np.take_along_axis(scores, at, axis=1)
-        row, column = np.nonzero(best > -np.inf)
+        # Only those that reach a customer's n-th best score are sorted; at a tie the lower stock code comes first.
+        least = np.partition(scores, -n, axis=1)[:, [-n]] if scores.shape[1] > n else -np.inf
+        row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+        order = np.lexsort((column, -scores[row, column], row))
+        order = order[np.arange(len(row)) - np.searchsorted(row, row) < n]
+        row, column = row[order], column[order]
         return pa.table(
             {
                 "customer_id": customers["customer_id"].take(pa.array(row)),
-                "stock_code": products["stock_code"].take(pa.array(at[row, column])),
-                "score": best[row, column],
+                "stock_code": products["stock_code"].take(pa.array(column)),
+                "score": scores[row, column],
             }
         )
 
