@@ -11,6 +11,7 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tillroll.llm import jobs, token_files
 from tillroll.llm.tokens import WordEncoder
@@ -112,3 +113,14 @@ def test_token_files_allow_selective_reads(spark, tmp_path, monkeypatch, delta):
 def test_tokenizers_that_keep_spaces_are_refused():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_new_plain_words_are_encoded_by_the_model_itself(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, whole = WordEncoder(path), Tokenizer.from_file(path)
+    plain = "Plain words, twice: words. Wow!!, a$*&%#? don;t".split()
+    odd = "it's a1. .a é. café, café. a-b x\x1fy <|endoftext|>. a.b K. ()".split(" ")
+    text = " ".join([*plain, *odd])
+    assert encoder.encode([text.encode()])[0] == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    monkeypatch.setattr(encoder, "_ids", lambda texts: [b""] * len(texts) if not any(texts) else pytest.fail(str(texts)))
+    assert encoder.encode([b"unseen, letters... only"])[0]

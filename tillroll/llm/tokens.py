@@ -7,15 +7,20 @@ a word once and keeps its ids in a table of bounded size.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from functools import cache
 from string import ascii_lowercase, ascii_uppercase
+from struct import pack
 
 import numpy as np
 
 #: Words whose ids a task keeps at once, and the longest that it keeps.
 KEPT_WORDS, KEPT_BYTES = 800_000, 48
 _MARK = "\x1f"
+#: Words that most tokenizers part into the letters and the signs after them.
+_SIGNS = "!#$%&*,.:;?"
+_PLAIN = re.compile(rf"([a-z]+)([{_SIGNS}]*)".encode())
 
 
 class WordEncoder:
@@ -38,17 +43,40 @@ class WordEncoder:
         self._special = [str(t).lower().encode() for t in tokenizer.get_added_tokens_decoder().values()]
         # Where capitals change no id, words that differ in A-Z only are kept once.
         self._folds = self._ids(list(ascii_uppercase)) == self._ids(list(ascii_lowercase))
+        self._model = tokenizer.model
+        self._parts = all(
+            self._pieces(tokenizer, ascii_lowercase + x) == [ascii_lowercase, x] for x in [*_SIGNS, _SIGNS, _SIGNS[::-1]]
+        )
+
+    @staticmethod
+    def _pieces(tokenizer, text: str) -> list[str]:
+        """What the tokenizer's model gets of a text, one piece after the other."""
+        if tokenizer.normalizer:
+            text = tokenizer.normalizer.normalize_str(text)
+        return [x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    def _piece_ids(self, piece: bytes) -> bytes:
+        """The ids of letters or signs that the model gets as they are: known ones, or the model's own."""
+        known = self._known.get(piece)
+        if known is None:
+            ids = [x.id for x in self._model.tokenize(piece.decode())]
+            known = pack(f"<{len(ids)}I", *ids)
+        return known
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._encode(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
     def _learn(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words, encoded in one text with a mark between them."""
-        apart, alone = [], []
+        """Ids of new words: plain ones from the model, the others encoded in one text with a mark between them."""
+        apart, alone, out = [], [], {}
         for word in words:
-            (alone if _MARK.encode() in word else apart).append(word)
-        out = dict(zip(alone, self._ids([w.decode() for w in alone])))
+            if self._parts and (plain := _PLAIN.fullmatch(word)):
+                letters, signs = plain.groups()
+                out[word] = self._piece_ids(letters) + (self._piece_ids(signs) if signs else b"")
+            else:
+                (alone if _MARK.encode() in word else apart).append(word)
+        out.update(zip(alone, self._ids([w.decode() for w in alone])))
         for at in range(0, len(apart), 10_000):
             part = apart[at : at + 10_000]
             ids = self._ids([f" {_MARK} ".join(w.decode() for w in part)])[0]
